@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the input tables as views.
+
+Used by the tests to check the Spark jobs against an independent formulation.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
