@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ..config import DEVICE_METRICS, DEVICE_STATUSES
 from ..functions.columns import blank_to_null, trim_ws
 from ..schemas import DEVICE_SCHEMA, STATION_SCHEMA, names
-from ..session import checkpoint_root
+from ..session import checkpoint_root, ship_python_code
 from .fleet import sensor_metadata
 
 DEVICE_COLUMNS = names(DEVICE_SCHEMA)
@@ -157,17 +157,40 @@ def _result_schema(spec: dict) -> T.StructType:
     return T.StructType(base + extra)
 
 
+def _typed(res: pd.DataFrame, columns: list, kinds: dict) -> pd.DataFrame:
+    """Give every output column a dtype Arrow converts without guessing (NULLs kept)."""
+    n = len(res)
+    out = {}
+    for c in columns:
+        vals = res[c].tolist() if c in res.columns else [None] * n
+        vals = [_none(v) for v in vals]
+        k = kinds[c]
+        if isinstance(k, T.TimestampType):
+            out[c] = pd.Series(pd.to_datetime(pd.Series(vals, dtype=object)), dtype="datetime64[ns]")
+        elif isinstance(k, T.DoubleType):
+            out[c] = pd.Series([float(v) if v is not None else float("nan") for v in vals], dtype="float64")
+        elif isinstance(k, T.ArrayType):
+            out[c] = pd.Series([list(v) if v is not None else None for v in vals], dtype=object)
+        elif isinstance(k, T.LongType):
+            out[c] = pd.Series([int(v) if v is not None else None for v in vals], dtype=object)
+        elif isinstance(k, T.BooleanType):
+            out[c] = pd.Series([bool(v) if v is not None else None for v in vals], dtype=object)
+        else:
+            out[c] = pd.Series([str(v) if v is not None else None for v in vals], dtype=object)
+    return pd.DataFrame(out, columns=columns)
+
+
 def _run(state: DataFrame, changes: DataFrame, spec: dict) -> DataFrame:
     schema = _result_schema(spec)
     names_out = [f.name for f in schema.fields]
 
+    kinds = {f.name: f.dataType for f in schema.fields}
+
     def fn(s: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         res = _sequence(s, c, spec)
-        for n in names_out:
-            if n not in res.columns:
-                res[n] = None
-        return res[names_out]
+        return _typed(res, names_out, kinds)
 
+    ship_python_code()
     key = spec["key"]
     return state.groupBy(key).cogroup(changes.groupBy(key)).applyInPandas(fn, schema)
 

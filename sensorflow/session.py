@@ -46,3 +46,16 @@ def job_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_python_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Grouped-map and stateful operators run package functions inside tasks; pickling them
+    by value means executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.rsplit(".", 1)[0]])

@@ -21,6 +21,7 @@ from ..config import CRITICAL, DEFAULT_RULES, WARNING, Rules
 from ..functions.columns import arrival_batch
 from ..operators.enrich import alert_message, valid_readings
 from ..operators.readings import keep_last
+from ..session import ship_python_code
 
 CHANGE_COLUMNS = ["emitted_batch", "device_id", "location_id", "ts", "pm25", "pm10", "co2", "temperature",
                   "humidity", "aqi", "anomaly_score", "alert_level", "seq"]
@@ -114,6 +115,7 @@ def _advance(batch_seconds: int):
 
 def reading_changes_stream(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Change feed of a streaming enriched DataFrame; one state value per device."""
+    ship_python_code()
     v = valid_readings(enriched).select("device_id", "ts", "seq", *_CARRIED)
     return v.groupBy("device_id").applyInPandasWithState(
         _advance(rules.batch_seconds), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
