@@ -40,6 +40,8 @@ STATION_FIELDS = ("name", "description", "latitude", "longitude", "address", "ci
 STATION_CLEARABLE = ("description", "address", "city", "country")
 
 MAX_PASSES = 20
+# Number of passes the last device run needed (for monitoring).
+LAST_RUN: dict = {}
 
 
 def _all_in(arr, allowed: Sequence[str]):
@@ -62,36 +64,28 @@ def _none(v):
     return v
 
 
-def _sequence(state: pd.DataFrame, changes: pd.DataFrame, spec: dict) -> pd.DataFrame:
+def _sequence(state_row: dict | None, changes: list[dict], spec: dict) -> list[dict]:
+    """Apply one key's requests in order to its current row; return outcome, state and hold records."""
     key = spec["key"]
     cols = spec["columns"]
-    out = []
-    row = None
-    if len(state):
-        row = {c: _none(state.iloc[0][c]) for c in cols}
-    if len(changes) == 0:
-        if row is not None:
-            out.append({"_kind": "state", **row})
-            if spec.get("hold"):
-                out.append({"_kind": "hold", key: row[key], "external_id": row["external_id"]})
-        return pd.DataFrame(out)
-    changes = changes.sort_values(["requested_at", "change_id"], kind="stable")
+    hold = spec.get("hold")
+    out: list[dict] = []
+    row = {c: _none(state_row.get(c)) for c in cols} if state_row is not None else None
     holding = None
-    if row is not None and spec.get("hold"):
+    if row is not None and hold:
         holding = {"external_id": row["external_id"], "from_ts": None, "from_id": None}
-    for ch in changes.to_dict("records"):
+    for ch in sorted(changes, key=lambda r: (r["requested_at"], r["change_id"])):
         ch = {k: _none(v) for k, v in ch.items()}
-        op, reason = ch["op"], None
+        op, reason, shown = ch["op"], None, None
         exists = row is not None
-        shown = None
         if op == "create":
             reason = ch["_reason"] or ("duplicate " + key if exists else None)
-            if reason is None and spec.get("hold") and ch.get("_conflict"):
+            if reason is None and hold and ch.get("_conflict"):
                 reason = "duplicate external_id"
             shown = spec["create_row"](ch)
             if reason is None:
                 row = shown
-                if spec.get("hold"):
+                if hold:
                     holding = {"external_id": row["external_id"], "from_ts": ch["requested_at"],
                                "from_id": ch["change_id"]}
         elif op == "update":
@@ -99,7 +93,7 @@ def _sequence(state: pd.DataFrame, changes: pd.DataFrame, spec: dict) -> pd.Data
                 reason = "unknown " + key
             else:
                 reason = ch["_reason"]
-                if reason is None and spec.get("hold") and ch.get("_conflict"):
+                if reason is None and hold and ch.get("_conflict"):
                     new_ext = ch.get("_external_id")
                     if new_ext is not None and new_ext != row["external_id"]:
                         reason = "duplicate external_id"
@@ -113,19 +107,19 @@ def _sequence(state: pd.DataFrame, changes: pd.DataFrame, spec: dict) -> pd.Data
                 for f in (list(clear) if clear is not None else []):
                     new[f] = None
                 new["updated_at"] = ch["requested_at"]
-                if spec.get("hold") and new["external_id"] != row["external_id"]:
+                if hold and new["external_id"] != row["external_id"]:
                     out.append({"_kind": "hold", key: row[key], "external_id": row["external_id"],
                                 "from_ts": holding["from_ts"], "from_id": holding["from_id"],
                                 "to_ts": ch["requested_at"], "to_id": ch["change_id"]})
                     holding = {"external_id": new["external_id"], "from_ts": ch["requested_at"],
                                "from_id": ch["change_id"]}
                 row = new
-            shown = row if reason is None else None
+                shown = row
         elif op == "remove":
             reason = None if exists else "unknown " + key
             if reason is None:
                 shown = row
-                if spec.get("hold"):
+                if hold:
                     out.append({"_kind": "hold", key: row[key], "external_id": row["external_id"],
                                 "from_ts": holding["from_ts"], "from_id": holding["from_id"],
                                 "to_ts": ch["requested_at"], "to_id": ch["change_id"]})
@@ -142,7 +136,7 @@ def _sequence(state: pd.DataFrame, changes: pd.DataFrame, spec: dict) -> pd.Data
         out.append({"_kind": "state", **row})
         if holding is not None:
             out.append({"_kind": "hold", key: row[key], **holding})
-    return pd.DataFrame(out)
+    return out
 
 
 def _result_schema(spec: dict) -> T.StructType:
@@ -157,13 +151,11 @@ def _result_schema(spec: dict) -> T.StructType:
     return T.StructType(base + extra)
 
 
-def _typed(res: pd.DataFrame, columns: list, kinds: dict) -> pd.DataFrame:
-    """Give every output column a dtype Arrow converts without guessing (NULLs kept)."""
-    n = len(res)
+def _typed(records: list[dict], columns: list, kinds: dict) -> pd.DataFrame:
+    """Build the output frame with dtypes Arrow converts without guessing (NULLs kept)."""
     out = {}
     for c in columns:
-        vals = res[c].tolist() if c in res.columns else [None] * n
-        vals = [_none(v) for v in vals]
+        vals = [_none(r.get(c)) for r in records]
         k = kinds[c]
         if isinstance(k, T.TimestampType):
             out[c] = pd.Series(pd.to_datetime(pd.Series(vals, dtype=object)), dtype="datetime64[ns]")
@@ -181,18 +173,44 @@ def _typed(res: pd.DataFrame, columns: list, kinds: dict) -> pd.DataFrame:
 
 
 def _run(state: DataFrame, changes: DataFrame, spec: dict) -> DataFrame:
+    """Sequence every key that has requests; pass the other registry rows through.
+
+    Keys are hashed into buckets and each bucket is one pandas call that walks its keys
+    one by one, so Python is entered once per bucket rather than once per key. A bucket
+    holds about (keys with requests) / (shuffle partitions) keys.
+    """
+    ship_python_code()
     schema = _result_schema(spec)
     names_out = [f.name for f in schema.fields]
-
     kinds = {f.name: f.dataType for f in schema.fields}
+    key = spec["key"]
+    touched = changes.select(key).distinct()
+    busy_state = state.join(touched, key, "left_semi")
+    idle_state = state.join(touched, key, "left_anti")
 
     def fn(s: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        res = _sequence(s, c, spec)
-        return _typed(res, names_out, kinds)
-
-    ship_python_code()
-    key = spec["key"]
-    return state.groupBy(key).cogroup(changes.groupBy(key)).applyInPandas(fn, schema)
+        rows = {r[key]: r for r in s.to_dict("records")} if len(s) else {}
+        by_key: dict = {}
+        for r in (c.to_dict("records") if len(c) else []):
+            by_key.setdefault(r[key], []).append(r)
+        records: list[dict] = []
+        for k, reqs in by_key.items():
+            records.extend(_sequence(rows.get(k), reqs, spec))
+        return _typed(records, names_out, kinds)
+
+    n = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(n))
+    sequenced = (
+        busy_state.withColumn("_bucket", bucket).groupBy("_bucket")
+        .cogroup(changes.withColumn("_bucket", bucket).groupBy("_bucket"))
+        .applyInPandas(fn, schema)
+    )
+    passed = idle_state.select(*[F.col(c) for c in spec["columns"]], F.lit("state").alias("_kind"))
+    if spec.get("hold"):
+        passed = passed.unionByName(
+            idle_state.select(key, "external_id", F.lit("hold").alias("_kind")), allowMissingColumns=True
+        )
+    return sequenced.unionByName(passed, allowMissingColumns=True).select(*names_out)
 
 
 # --------------------------------------------------------------------------------------
@@ -281,20 +299,23 @@ def apply_device_changes(devices: DataFrame, changes: DataFrame, stations: DataF
     device table after all requests.
     """
     checkpoint_root(changes.sparkSession)
-    prepared = prepare_device_changes(changes, stations).checkpoint(eager=True)
+    prepared = prepare_device_changes(changes, stations)
     state = devices.select(*DEVICE_COLUMNS)
     conflicts = prepared.sparkSession.createDataFrame([], "change_id bigint")
     result = None
-    for _ in range(MAX_PASSES):
+    for passes in range(1, MAX_PASSES + 1):
         flagged = prepared.join(conflicts.withColumn("_conflict", F.lit(True)), "change_id", "left").withColumn(
             "_conflict", F.coalesce("_conflict", F.lit(False))
         )
         result = _run(state, flagged, _DEVICE_SPEC).checkpoint(eager=True)
         new_conflicts = _claims_in_conflict(prepared, result.filter(F.col("_kind") == "hold")).checkpoint(eager=True)
-        changed = new_conflicts.join(conflicts, "change_id", "left_anti").limit(1).count() + conflicts.join(
-            new_conflicts, "change_id", "left_anti").limit(1).count()
+        changed = (
+            new_conflicts.withColumn("_n", F.lit(1)).join(conflicts.withColumn("_o", F.lit(1)), "change_id", "full_outer")
+            .filter(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
+        )
         conflicts = new_conflicts
         if changed == 0:
+            LAST_RUN["passes"] = passes
             break
     else:
         raise RuntimeError("external id ownership did not settle; requests form a cycle")

@@ -13,7 +13,7 @@ from ..operators import enrich as en
 from ..operators import readings as rd
 from ..operators import windows as wn
 from ..session import prepare
-from ..sources.inputs import read_input
+from ..sources.inputs import read_input, spread
 from ..sources.messages import decode_readings as _decode
 from ..sources.messages import encode_readings as _encode
 from ..sources.messages import quarantine_messages
@@ -21,7 +21,7 @@ from ..sources.messages import quarantine_messages
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return _decode(read_input(spark, folder, "sensor_messages"))
+    return _decode(spread(read_input(spark, folder, "sensor_messages")))
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def recompute_aqi(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that decoding drops, with the first reason each fails."""
     prepare(spark)
-    return quarantine_messages(read_input(spark, folder, "sensor_messages"))
+    return quarantine_messages(spread(read_input(spark, folder, "sensor_messages")))
 
 
 def read_stored_readings(spark: SparkSession, folder: str) -> DataFrame:

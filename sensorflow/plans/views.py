@@ -12,7 +12,7 @@ from ..operators import serving as sv
 from ..operators import windows as wn
 from ..operators.enrich import valid_readings
 from ..session import prepare
-from ..sources.inputs import read_input
+from ..sources.inputs import read_input, spread
 from ..sources.messages import decode_readings
 from ..streaming import changes as ch
 from .pipeline import decoded, enriched
@@ -242,7 +242,7 @@ def critical_alert_leaders(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings delivered more than once, and whether the copies agree."""
     (messages,) = _inputs(spark, folder, "sensor_messages")
-    return rp.duplicate_delivery_report(decode_readings(messages, keep=("msg_value",)))
+    return rp.duplicate_delivery_report(decode_readings(spread(messages), keep=("msg_value",)))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A log stored as one large Parquet row group is read by one task; CPU-heavy steps
+    after it (JSON parsing) would then run serially. Round-robin repartitioning fixes
+    that without keys, hence without skew. Scans that are already wide are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema.
 

@@ -58,9 +58,11 @@ def read_messages(spark: SparkSession, source: str, options: dict | None = None,
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(path)
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
+def _parsed(messages: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Parse each payload once: ``_j`` holds the wire fields (and a corrupt-record marker)."""
     text = F.when(F.expr("is_valid_utf8(msg_value)"), F.col("msg_value").cast("string"))
-    return messages.withColumn("_j", F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))
+    cols = ["seq", "arrived_at", *[c for c in keep if c not in ("seq", "arrived_at")]]
+    return messages.select(*cols, F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"))
 
 
 def _is_object() -> Column:
@@ -80,23 +82,26 @@ def decode_readings(messages: DataFrame, keep: tuple = ()) -> DataFrame:
     of ts), pm25, pm10, co2, temperature, humidity (double) and aqi (int), followed by any
     message columns named in ``keep``.
     """
-    p = _parsed(messages).withColumn("_ts", _event_time())
-    ok = _is_object() & F.col("_j.deviceId").isNotNull() & F.col("_j.locationId").isNotNull() & F.col("_ts").isNotNull()
-    return p.filter(ok).select(
-        "seq", "arrived_at",
+    parsed = _parsed(messages, keep)
+    ts = _event_time()
+    ok = _is_object() & F.col("_j.deviceId").isNotNull() & F.col("_j.locationId").isNotNull() & ts.isNotNull()
+    fields = [
+        F.col("seq"), F.col("arrived_at"),
         F.col("_j.deviceId").alias("device_id"),
         F.col("_j.locationId").alias("location_id"),
-        F.col("_ts").alias("ts"),
-        F.to_date("_ts").alias("day"),
+        ts.alias("ts"),
+        F.to_date(ts).alias("day"),
         *[F.col(f"_j.{m}").alias(m) for m in ("pm25", "pm10", "co2", "temperature", "humidity", "aqi")],
-        *keep,
-    )
+        *[F.col(c) for c in keep],
+    ]
+    rows = parsed.select(F.explode(F.when(ok, F.array(F.struct(*fields)))).alias("_r"))
+    return rows.select("_r.*")
 
 
 def drop_reason() -> Column:
     """The first reason a parsed message is dropped, or NULL when it decodes."""
     return (
-        F.when(~_is_object() | F.col("_j").isNull(), F.lit(NOT_JSON))
+        F.when(~_is_object(), F.lit(NOT_JSON))
         .when(F.col("_j.deviceId").isNull(), F.lit(MISSING_DEVICE))
         .when(F.col("_j.locationId").isNull(), F.lit(MISSING_LOCATION))
         .when(_event_time().isNull(), F.lit(BAD_TIMESTAMP))
@@ -105,12 +110,15 @@ def drop_reason() -> Column:
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that :func:`decode_readings` drops, each with the first reason it fails."""
-    p = _parsed(messages).withColumn("reason", drop_reason())
-    return p.filter(F.col("reason").isNotNull()).select(
-        "seq", "arrived_at",
+    parsed = _parsed(messages, ("msg_key", "msg_value"))
+    reason = drop_reason()
+    fields = [
+        F.col("seq"), F.col("arrived_at"),
         F.when(F.expr("is_valid_utf8(msg_key)"), F.col("msg_key").cast("string")).alias("msg_key"),
-        "msg_value", "reason",
-    )
+        F.col("msg_value"), reason.alias("reason"),
+    ]
+    rows = parsed.select(F.explode(F.when(reason.isNotNull(), F.array(F.struct(*fields)))).alias("_r"))
+    return rows.select("_r.*")
 
 
 def iso_millis(ts) -> Column:
