@@ -62,11 +62,27 @@ def _parsed(messages: DataFrame, keep: tuple = ()) -> DataFrame:
     """Parse each payload once: ``_j`` holds the wire fields (and a corrupt-record marker)."""
     text = F.when(F.expr("is_valid_utf8(msg_value)"), F.col("msg_value").cast("string"))
     cols = ["seq", "arrived_at", *[c for c in keep if c not in ("seq", "arrived_at")]]
-    return messages.select(*cols, F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"))
+    return messages.select(*cols, text.alias("_txt")).select(
+        *cols, "_txt", F.from_json("_txt", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j")
+    )
 
 
 def _is_object() -> Column:
-    return F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    """True when the payload is a JSON object.
+
+    The corrupt-record marker is set both for malformed text and for a field of the wrong
+    JSON type; only the latter keeps parsed fields. When no field parsed, the rare row is
+    checked once more for being an object (say ``{"pm25": "12"}``).
+    """
+    corrupt = F.col(f"_j.{_CORRUPT}")
+    any_field = F.lit(False)
+    for f in WIRE_SCHEMA.fieldNames():
+        any_field = any_field | F.col(f"_j.{f}").isNotNull()
+    return (
+        F.when(F.col("_j").isNull(), F.lit(False))
+        .when(corrupt.isNull() | any_field, F.lit(True))
+        .otherwise(F.json_object_keys("_txt").isNotNull())
+    )
 
 
 def _event_time() -> Column:
