@@ -16,7 +16,8 @@ from ..config import DEFAULT_RULES, Rules
 from ..operators.enrich import valid_readings
 from ..operators.windows import WINDOW_STATS_COLUMNS
 from ..schemas import WINDOW_STATS_SCHEMA
-from ..sources.store import KeyedTable, read_table, write_batch
+from ..operators.readings import keep_last
+from ..sources.store import STORE_BATCH, KeyedTable, read_raw, write_batch
 from .ingest import enriched_stream
 
 WINDOW_TABLE = KeyedTable(
@@ -72,12 +73,6 @@ def start_rolling_stats(messages: DataFrame, dest: str, checkpoint: str, trigger
 
 def stored_windows(spark: SparkSession, dest: str) -> DataFrame:
     """Current window table: the latest emission of every window."""
-    from ..sources.store import read_raw
-
-    raw = read_raw(spark, dest, WINDOW_TABLE).withColumnRenamed("batch_id", "_emitted")
-    from ..operators.readings import keep_last
-
+    raw = read_raw(spark, dest, WINDOW_TABLE).withColumnRenamed(STORE_BATCH, "_emitted")
     return keep_last(raw, WINDOW_TABLE.keys, ("_emitted",), WINDOW_STATS_COLUMNS)
 
-
-__all__ = ["start_rolling_stats", "stored_windows", "windowed_updates", "WINDOW_TABLE", "read_table"]
