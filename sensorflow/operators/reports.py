@@ -188,7 +188,7 @@ def duplicate_delivery_report(decoded: DataFrame) -> DataFrame:
                     differs.alias("conflicting"))
 
 
-def late_arrival_report(decoded: DataFrame, late_ms: int = 120_000) -> DataFrame:
+def late_arrival_report(decoded: DataFrame, late_ms: int = 120_000, seq_bucket: int = 1 << 16) -> DataFrame:
     """Per device: readings, late readings, largest and lower-median lag, out-of-order arrivals.
 
     lag = arrival minus event time in milliseconds. A reading is out of order when its
@@ -196,13 +196,13 @@ def late_arrival_report(decoded: DataFrame, late_ms: int = 120_000) -> DataFrame
     """
     rows = decoded.select("device_id", "seq", "ts", "arrived_at").withColumn(
         "lag_ms", epoch_ms("arrived_at") - epoch_ms("ts")
-    ).withColumn("_bucket", F.date_trunc("hour", "arrived_at"))
+    ).withColumn("_bucket", F.floor(F.col("seq") / F.lit(seq_bucket)))
     base = rows.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("lag_ms") > late_ms).alias("late_readings"),
         F.max("lag_ms").alias("max_lag_ms"),
     )
-    # seq and arrival hour ascend together, so the arrival hour is a valid bucket for seq order.
+    # Ranges of seq bound the rows any one task orders, however many a device sends.
     ooo = with_running_max_before(rows, ["device_id"], "seq", "ts", "_bucket", "_newest_before")
     disorder = ooo.groupBy("device_id").agg(
         F.count_if(F.col("ts") < F.col("_newest_before")).alias("out_of_order")
