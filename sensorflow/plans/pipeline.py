@@ -6,17 +6,22 @@ Each job takes ``(spark, folder)``, where ``folder`` holds the service's tables
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..config import DEFAULT_RULES
 from ..operators import enrich as en
 from ..operators import readings as rd
 from ..operators import windows as wn
+from ..schemas import LATEST_COLUMNS, STORED_READING_SCHEMA
 from ..session import prepare
 from ..sources.inputs import read_input, spread
 from ..sources.messages import decode_readings as _decode
 from ..sources.messages import encode_readings as _encode
 from ..sources.messages import quarantine_messages
+from ..sources.store import path_exists, read_declared, upsert_partitioned, write_partitioned
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +138,58 @@ def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     updates = rd.readings_by_device_day(enriched(spark, folder))
     return rd.upsert(stored, updates, ["device_id", "day", "ts"], list(stored.columns))
 
+
+
+# ---- publishing jobs: write the tables the queries above describe ------------------------------
+
+_BY_DEVICE_ORDER = ("device_id", "ts")
+_BY_LOCATION_ORDER = ("location_id", "-ts", "device_id")
+_READING_KEYS = ("device_id", "day", "ts")
+
+
+def _publish_reading_tables(spark: SparkSession, rows: DataFrame, dest: str) -> None:
+    """Upsert rows into the by-device and by-station tables and advance the latest table."""
+    upsert_partitioned(spark, os.path.join(dest, "readings_by_device_day"), rows, _READING_KEYS,
+                       STORED_READING_SCHEMA, "day", _BY_DEVICE_ORDER)
+    upsert_partitioned(spark, os.path.join(dest, "readings_by_location_day"), rows,
+                       ("location_id", "day", "ts", "device_id"), STORED_READING_SCHEMA, "day", _BY_LOCATION_ORDER)
+    latest_path = os.path.join(dest, "latest_reading_by_device")
+    fresh = rd.latest_from_history(rows.select(*STORED_READING_SCHEMA.fieldNames()))
+    merged = fresh
+    if path_exists(spark, latest_path):
+        current = spark.read.parquet(latest_path).select(*LATEST_COLUMNS)
+        merged = rd.keep_last(current.unionByName(fresh), ["device_id"], ["ts"], LATEST_COLUMNS)
+    merged.checkpoint(eager=True).write.mode("overwrite").parquet(latest_path)
+
+
+def publish_direct_readings(spark: SparkSession, folder: str, dest: str) -> None:
+    """Backfill directly posted readings into the by-device, by-station and latest tables.
+
+    The latest table keeps each device's greatest ts, so a backfill never moves it back.
+    """
+    prepare(spark)
+    rows = rd.ingest_direct(read_input(spark, folder, "direct_readings"))
+    _publish_reading_tables(spark, rows.select(*STORED_READING_SCHEMA.fieldNames()), dest)
+
+
+def publish_upserted_readings(spark: SparkSession, folder: str, store: str) -> None:
+    """Upsert freshly processed readings into a day-partitioned by-device store at ``store``."""
+    prepare(spark)
+    updates = rd.readings_by_device_day(enriched(spark, folder)).select(*STORED_READING_SCHEMA.fieldNames())
+    upsert_partitioned(spark, store, updates, _READING_KEYS, STORED_READING_SCHEMA, "day", _BY_DEVICE_ORDER)
+
+
+def publish_history(spark: SparkSession, folder: str, dest: str) -> None:
+    """Write the rebuilt by-device history by day, then the latest and by-station tables from it."""
+    history = history_rebuild(spark, folder).checkpoint(eager=True)
+    write_partitioned(history, os.path.join(dest, "readings_by_device_day"), ("day",), _BY_DEVICE_ORDER)
+    with_origin = T.StructType(list(STORED_READING_SCHEMA.fields) + [T.StructField("origin", T.StringType())])
+    stored = read_declared(spark, os.path.join(dest, "readings_by_device_day"), with_origin)
+    write_partitioned(rd.location_table_from_history(stored), os.path.join(dest, "readings_by_location_day"),
+                      ("day",), _BY_LOCATION_ORDER)
+    rd.latest_from_history(stored).write.mode("overwrite").parquet(os.path.join(dest, "latest_reading_by_device"))
+
+
+def publish_quarantine(spark: SparkSession, folder: str, dest: str) -> None:
+    """Write the messages decoding drops, with their reasons, to their own table."""
+    invalid_message_quarantine(spark, folder).write.mode("overwrite").parquet(os.path.join(dest, "quarantine"))
