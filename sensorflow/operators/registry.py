@@ -16,6 +16,7 @@ passes repeat until the set of rejected claims no longer changes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import pandas as pd
@@ -40,8 +41,7 @@ STATION_FIELDS = ("name", "description", "latitude", "longitude", "address", "ci
 STATION_CLEARABLE = ("description", "address", "city", "country")
 
 MAX_PASSES = 20
-# Number of passes the last device run needed (for monitoring).
-LAST_RUN: dict = {}
+_LOG = logging.getLogger(__name__)
 
 
 def _all_in(arr, allowed: Sequence[str]):
@@ -315,7 +315,7 @@ def apply_device_changes(devices: DataFrame, changes: DataFrame, stations: DataF
         )
         conflicts = new_conflicts
         if changed == 0:
-            LAST_RUN["passes"] = passes
+            _LOG.info("external id ownership settled after %d passes", passes)
             break
     else:
         raise RuntimeError("external id ownership did not settle; requests form a cycle")

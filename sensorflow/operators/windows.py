@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..config import CRITICAL, DEFAULT_RULES, WARNING, Rules
 from ..functions.columns import arrival_batch
 from ..schemas import names, WINDOW_STATS_SCHEMA
-from .enrich import valid_readings
 
 WINDOW_STATS_COLUMNS = names(WINDOW_STATS_SCHEMA)
 _MEASURES = ("pm25", "pm10", "co2", "temperature", "humidity")
@@ -117,6 +116,3 @@ def hourly_station_rollup(readings: DataFrame) -> DataFrame:
         )
     )
 
-
-def valid_for_windows(enriched: DataFrame) -> DataFrame:
-    return valid_readings(enriched)

@@ -20,10 +20,12 @@ def spread(df: DataFrame) -> DataFrame:
     after it (JSON parsing) would then run serially. Round-robin repartitioning fixes
     that without keys, hence without skew. Scans that are already wide are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -126,6 +126,13 @@ def test_ingest_resumes_and_replays_without_change(spark, scratch_dir, data_dir)
     metrics = ig.stored_batch_metrics(spark, dest)
     want_metrics = rd.batch_metrics(enriched)
     assert metrics.exceptAll(want_metrics).count() == 0 and want_metrics.exceptAll(metrics).count() == 0
+    from sensorflow.operators.fleet import sensor_metadata
+    from sensorflow.plans.views import sensor_last_seen
+
+    meta = sensor_metadata(spark.read.parquet(f"{data_dir}/sf0.001/sensors.parquet"),
+                           spark.read.parquet(f"{data_dir}/sf0.001/stations.parquet"))[0]
+    seen, want_seen = ig.stored_last_seen(spark, dest, meta), sensor_last_seen(spark, f"{data_dir}/sf0.001")
+    assert seen.exceptAll(want_seen).count() == 0 and want_seen.exceptAll(seen).count() == 0
     # Replaying an already-written batch id leaves every table as it was.
     before = {k: v.collect() for k, v in _ingest_tables(spark, dest).items()}
     ig.write_ingest_batch(enriched.filter(F.col("seq") <= mid), 0, dest)
