@@ -136,3 +136,117 @@ def test_station_changes_rules(spark, data_dir):
             assert r.name == c.name.strip() and r.created_at == c.requested_at
     final = jobs.apply_station_changes(spark, path)
     assert final.count() == final.select("location_id").distinct().count()
+
+
+def replay_stations(stations, changes, ops=("create", "update", "remove")):
+    """Apply station requests one at a time; return (registry, outcomes)."""
+    text = ("name", "description", "address", "city", "country")
+    reg = {s["location_id"]: dict(s) for s in stations}
+    outcomes = {}
+    for c in sorted(changes, key=lambda r: (r["requested_at"], r["change_id"])):
+        if c["op"] not in ops:
+            continue
+        lid, reason = c["location_id"], None
+        trimmed = {f: (c[f].strip() if c[f] is not None else None) for f in text}
+        if c["op"] == "create":
+            if _blank(c["name"]):
+                reason = "missing name"
+            elif c["latitude"] is None or c["longitude"] is None:
+                reason = "missing coordinates"
+            elif lid in reg:
+                reason = "duplicate location_id"
+            else:
+                reg[lid] = {"location_id": lid, **trimmed, "latitude": c["latitude"], "longitude": c["longitude"],
+                            "created_at": c["requested_at"], "updated_at": c["requested_at"]}
+        elif c["op"] == "update":
+            clear = list(c["clear"]) if c["clear"] is not None else []
+            if lid not in reg:
+                reason = "unknown location_id"
+            elif any(f not in ("description", "address", "city", "country") for f in clear):
+                reason = "invalid clear"
+            elif c["name"] is not None and _blank(c["name"]):
+                reason = "missing name"
+            else:
+                row = reg[lid]
+                for f in text:
+                    if trimmed[f] is not None:
+                        row[f] = trimmed[f]
+                for f in ("latitude", "longitude"):
+                    if c[f] is not None:
+                        row[f] = c[f]
+                for f in clear:
+                    row[f] = None
+                row["updated_at"] = c["requested_at"]
+        else:
+            if lid in reg:
+                del reg[lid]
+            else:
+                reason = "unknown location_id"
+        outcomes[c["change_id"]] = reason
+    return reg, outcomes
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_station_changes_match_sequential_replay(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    stations = [r.asDict() for r in spark.read.parquet(f"{path}/stations.parquet").collect()]
+    changes = [r.asDict() for r in spark.read.parquet(f"{path}/station_changes.parquet").collect()]
+    reg, _ = replay_stations(stations, changes)
+    cols, _, got = spark_rows(jobs.apply_station_changes(spark, path))
+    assert got == sorted((tuple(_canon(row[c]) for c in cols) for row in reg.values()), key=repr)
+    reg_u, _ = replay_stations(stations, changes, ops=("update",))
+    cols, _, got_u = spark_rows(jobs.patch_locations(spark, path))
+    assert got_u == sorted((tuple(_canon(row[c]) for c in cols) for row in reg_u.values()), key=repr)
+    _, created = replay_stations(stations, changes, ops=("create",))
+    assert {r.change_id: r.reason for r in jobs.add_locations(spark, path).collect()} == created
+
+
+@pytest.mark.parametrize("folder", ("sf0.01", "odd"))
+def test_sync_registry_rerun_changes_nothing(spark, data_dir, folder):
+    from sensorflow.operators import registry as rg
+
+    path = os.path.join(data_dir, folder)
+    feed = spark.read.parquet(f"{path}/registry_feed.parquet")
+    stations = spark.read.parquet(f"{path}/stations.parquet")
+    devices = spark.read.parquet(f"{path}/sensors.parquet")
+    rows, new_stations, new_devices = rg.sync_registry(feed, stations, devices)
+    new_stations, new_devices = new_stations.checkpoint(eager=True), new_devices.checkpoint(eager=True)
+    rows2, stations2, devices2 = rg.sync_registry(feed, new_stations, new_devices)
+    keep = ["external_id", "device_id", "name", "location_name", "location_id", "status", "installed_at"]
+    assert sorted(map(tuple, rows.select(*keep).collect())) == sorted(map(tuple, rows2.select(*keep).collect()))
+    assert rows2.filter("is_new").count() == 0
+    assert sorted(map(tuple, devices2.drop("updated_at").collect())) == sorted(
+        map(tuple, new_devices.drop("updated_at").collect()))
+    assert stations2.count() == new_stations.count()
+    assert rows.count() == feed.selectExpr("trim(external_id)").distinct().count()
+
+
+def test_integrity_report_finds_each_defect(spark, data_dir):
+    path = os.path.join(data_dir, "odd")
+    devices = [r.asDict() for r in spark.read.parquet(f"{path}/sensors.parquet").collect()]
+    stations = [r.asDict() for r in spark.read.parquet(f"{path}/stations.parquet").collect()]
+    known = {s["location_id"] for s in stations}
+    want = set()
+    for d in devices:
+        if d["location_id"] not in known:
+            want.add(("device", d["device_id"], "unknown station"))
+        if d["status"] not in DEVICE_STATUSES:
+            want.add(("device", d["device_id"], "invalid status"))
+        if any(m not in DEVICE_METRICS for m in d["metrics"]):
+            want.add(("device", d["device_id"], "invalid metric"))
+        if len(d["metrics"]) == 0:
+            want.add(("device", d["device_id"], "empty metrics"))
+        if d["name"] != d["name"].strip():
+            want.add(("device", d["device_id"], "untrimmed name"))
+    names = {}
+    for s in stations:
+        names.setdefault(s["name"].strip(), []).append(s["location_id"])
+        if s["name"] != s["name"].strip():
+            want.add(("station", s["location_id"], "untrimmed name"))
+        if s["city"] is not None and s["city"].strip() == "":
+            want.add(("station", s["location_id"], "empty city"))
+    for ids in names.values():
+        if len(ids) > 1:
+            want |= {("station", i, "duplicate name") for i in ids}
+    got = {(r.entity, r.entity_id, r.issue) for r in jobs.registry_integrity_report(spark, path).collect()}
+    assert got == want
