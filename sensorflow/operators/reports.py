@@ -178,7 +178,10 @@ def duplicate_delivery_report(decoded: DataFrame) -> DataFrame:
     ]
     for m in _MEASURES:
         aggs += [F.min(m).alias(f"_mn_{m}"), F.max(m).alias(f"_mx_{m}"), F.count(m).alias(f"_c_{m}")]
-    g = decoded.groupBy("device_id", "ts").agg(*aggs).filter(F.col("copies") >= 2)
+    # Only readings held by two or more rows need the distinct counts over their payloads.
+    repeated = decoded.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    copies = decoded.join(repeated.select("device_id", "ts"), ["device_id", "ts"], "left_semi")
+    g = copies.groupBy("device_id", "ts").agg(*aggs)
     differs = F.lit(False)
     for m in _MEASURES:
         some_null = (F.col(f"_c_{m}") > 0) & (F.col(f"_c_{m}") < F.col("copies"))
