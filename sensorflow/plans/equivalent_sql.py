@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, for tests.
+"""Equivalent SQL (DuckDB dialect) stating what the jobs return, for tests.
 
 Each statement reads the input tables registered as views under their own names
 (``sensor_messages``, ``sensors``, ...) with the session time zone set to UTC, and
@@ -221,7 +221,7 @@ def _trim(c: str) -> str:
     return _TRIM.format(c=c)
 
 
-ORACLE_SQL: dict[str, str] = {
+EQUIVALENT_SQL: dict[str, str] = {
     "decode_messages": _q(f"SELECT seq, arrived_at, device_id, location_id, ts, day, {_MEASURES} FROM decoded",
                           DECODED_CTE),
     "enrich_readings": _q("SELECT * EXCLUDE (batch_id) FROM enriched", ENRICHED_CTE),
