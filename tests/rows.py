@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import numpy as np
@@ -12,13 +13,15 @@ import pandas as pd
 def _canon(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, (float, np.floating)):
         f = float(v)
         if math.isnan(f):
             return "nan"
         if math.isinf(f):
             return "inf" if f > 0 else "-inf"
-        return float(f"{f:.9g}")
+        return f
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):
@@ -96,3 +99,31 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark-only {len(list((ca - cb).elements()))}: {only_a}\nsql-only {len(list((cb - ca).elements()))}: {only_b}"
+
+
+def _split(row):
+    key = tuple(None if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
+
+
+def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> bool:
+    """Multiset equality where float fields match within a relative tolerance."""
+    if len(a) != len(b):
+        return False
+    groups: dict = {}
+    for row in a:
+        k, f = _split(row)
+        groups.setdefault(k, [[], []])[0].append(f)
+    for row in b:
+        k, f = _split(row)
+        if k not in groups:
+            return False
+        groups[k][1].append(f)
+    for left, right in groups.values():
+        if len(left) != len(right):
+            return False
+        for x, y in zip(sorted(left), sorted(right)):
+            if not all(math.isclose(u, v, rel_tol=rel, abs_tol=1e-12) for u, v in zip(x, y)):
+                return False
+    return True
