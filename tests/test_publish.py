@@ -60,3 +60,14 @@ def test_store_reads_files_with_and_without_newer_columns(spark, data_dir, scrat
     stored.filter(F.col("anomaly_score").isNotNull()).write.parquet(os.path.join(folder, "b"))
     back = read_declared(spark, os.path.join(folder, "*"), STORED_READING_SCHEMA)
     assert _same(back, stored.select(*STORED_READING_SCHEMA.fieldNames()))
+
+
+def test_quarantine_table_holds_every_dropped_message(spark, data_dir, scratch_dir):
+    path = os.path.join(data_dir, "odd")
+    dest = os.path.join(scratch_dir, "tables")
+    pipeline.publish_quarantine(spark, path, dest)
+    written = spark.read.parquet(os.path.join(dest, "quarantine"))
+    want = pipeline.invalid_message_quarantine(spark, path)
+    assert _same(written, want)
+    total = spark.read.parquet(f"{path}/sensor_messages.parquet").count()
+    assert written.count() + pipeline.decode_messages(spark, path).count() == total
