@@ -147,3 +147,24 @@ def test_replay_check_reports_no_change(spark, data_dir):
     assert len(rows) == 4
     for r in rows:
         assert r.changed_rows == 0 and r.rows_after == r.rows_before, r
+
+
+def test_service_runs_both_queries_until_stopped(spark, scratch_dir, data_dir):
+    from sensorflow.streaming.service import run_pipeline
+
+    src = os.path.join(scratch_dir, "src")
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/sf0.001/sensor_messages.parquet")
+    messages.coalesce(1).write.parquet(src)
+    dest, ck = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ck")
+    run_pipeline(spark, src, dest, ck, run_once=False, timeout_s=60)
+    assert not spark.streams.active
+    latest = read_table(spark, os.path.join(dest, "ingest"), ig.LATEST)
+    want = rd.latest_per_device(en.enrich_readings(decode_readings(messages)))
+    have = latest.select(*want.columns)
+    assert have.exceptAll(want).count() == 0 and want.exceptAll(have).count() == 0
+    from sensorflow.streaming.windows import stored_windows
+    from sensorflow.operators.windows import rolling_stats
+
+    windows = stored_windows(spark, os.path.join(dest, "windows"))
+    want_w = rolling_stats(en.valid_readings(en.enrich_readings(decode_readings(messages))))
+    assert windows.exceptAll(want_w).count() == 0 and want_w.exceptAll(windows).count() == 0
