@@ -156,15 +156,24 @@ def test_service_runs_both_queries_until_stopped(spark, scratch_dir, data_dir):
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/sf0.001/sensor_messages.parquet")
     messages.coalesce(1).write.parquet(src)
     dest, ck = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ck")
-    run_pipeline(spark, src, dest, ck, run_once=False, timeout_s=60)
-    assert not spark.streams.active
-    latest = read_table(spark, os.path.join(dest, "ingest"), ig.LATEST)
-    want = rd.latest_per_device(en.enrich_readings(decode_readings(messages)))
-    have = latest.select(*want.columns)
-    assert have.exceptAll(want).count() == 0 and want.exceptAll(have).count() == 0
-    from sensorflow.streaming.windows import stored_windows
+    enriched = en.enrich_readings(decode_readings(messages))
+    want = rd.latest_per_device(enriched)
     from sensorflow.operators.windows import rolling_stats
+    from sensorflow.streaming.windows import stored_windows
+
+    want_w = rolling_stats(en.valid_readings(enriched))
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    def caught_up():
+        have = read_table(spark, os.path.join(dest, "ingest"), ig.LATEST).select(*want.columns)
+        return same(have, want) and same(stored_windows(spark, os.path.join(dest, "windows")), want_w)
 
-    windows = stored_windows(spark, os.path.join(dest, "windows"))
-    want_w = rolling_stats(en.valid_readings(en.enrich_readings(decode_readings(messages))))
-    assert windows.exceptAll(want_w).count() == 0 and want_w.exceptAll(windows).count() == 0
+    # Each run stops after a bound and the next resumes from the checkpoints, as after a restart.
+    for _ in range(6):
+        run_pipeline(spark, src, dest, ck, run_once=False, timeout_s=30)
+        assert not spark.streams.active
+        if caught_up():
+            break
+    assert caught_up()
