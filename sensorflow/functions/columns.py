@@ -73,3 +73,19 @@ def place_label(city="city", country="country") -> Column:
     """'city, country' with NULL or empty parts left out; NULL when both are missing."""
     parts = F.concat_ws(", ", F.nullif(col(city), F.lit("")), F.nullif(col(country), F.lit("")))
     return F.nullif(parts, F.lit(""))
+
+
+def any_of(conds: list) -> Column:
+    """OR of many conditions as a balanced tree (shallow expression depth)."""
+    conds = list(conds)
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0]
+
+
+def all_of(conds: list) -> Column:
+    """AND of many conditions as a balanced tree (shallow expression depth)."""
+    conds = list(conds)
+    while len(conds) > 1:
+        conds = [conds[i] & conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0]

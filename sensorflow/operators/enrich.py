@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from ..config import (
     CRITICAL, DATA_QUALITY, DEFAULT_RULES, INVALID, MEASURES_WITH_AQI, NORMAL, VALID, WARNING, Rules,
 )
-from ..functions.columns import aqi_from_pm
+from ..functions.columns import all_of, aqi_from_pm
 
 
 def quality_status(rules: Rules = DEFAULT_RULES) -> Column:
     """VALID when all six measures lie inside their inclusive ranges; NULL or NaN fails."""
-    ok = F.lit(True)
+    checks = []
     for m in MEASURES_WITH_AQI:
         lo, hi = rules.valid_ranges[m]
         inside = F.col(m).isNotNull() & F.col(m).between(lo, hi)
         if m != "aqi":
             inside = inside & ~F.isnan(F.col(m))
-        ok = ok & F.coalesce(inside, F.lit(False))
+        checks.append(F.coalesce(inside, F.lit(False)))
+    ok = all_of(checks)
     return F.when(ok, F.lit(VALID)).otherwise(F.lit(INVALID))
 
 

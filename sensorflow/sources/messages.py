@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import any_of
 from ..schemas import MESSAGE_SCHEMA, WIRE_SCHEMA
 
 _CORRUPT = "_corrupt_record"
@@ -75,9 +76,7 @@ def _is_object() -> Column:
     checked once more for being an object (say ``{"pm25": "12"}``).
     """
     corrupt = F.col(f"_j.{_CORRUPT}")
-    any_field = F.lit(False)
-    for f in WIRE_SCHEMA.fieldNames():
-        any_field = any_field | F.col(f"_j.{f}").isNotNull()
+    any_field = any_of([F.col(f"_j.{f}").isNotNull() for f in WIRE_SCHEMA.fieldNames()])
     return (
         F.when(F.col("_j").isNull(), F.lit(False))
         .when(corrupt.isNull() | any_field, F.lit(True))
