@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.inputs import table_path
-from . import code_search, mixing, sharding, simhash, vantage_trees
+from . import code_search, language_id, language_model, mixing, packing, passages, sharding, simhash, toxicity, vantage_trees
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``folds`` parts, by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = table(spark, folder, "embeddings")
@@ -43,3 +50,44 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that several documents share, exactly or nearly."""
+    return passages.repeated(table(spark, folder, "documents"), min_words=50, similarity=0.8)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.learn(docs.where(~in_fold(4, 2)).join(labels, "doc_id"))
+    return toxicity.score(docs, *model).select(
+        "doc_id", in_fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document, learned from six sevenths of them."""
+    docs = table(spark, folder, "documents").withColumn("learn", ~in_fold(7, 2))
+    return language_model.score(docs).select(
+        "doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of each document, learned from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = language_id.learn(docs.where(~in_fold(3, 1)))
+    return language_id.identify(docs, *model).select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def word_tokenizer() -> str:
+    """Definition of the lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces, packed into sequences of 2048."""
+    return packing.packed(table(spark, folder, "documents"), word_tokenizer(), length=2048, end=0)

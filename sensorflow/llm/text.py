@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ..session import ship_python_code
 
@@ -16,7 +17,7 @@ SLICE_BYTES = 4 << 20
 
 
 def map_arrow(
-    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``rows.mapInArrow`` for functions of this package, which need not be installed on executors."""
     ship_python_code()
