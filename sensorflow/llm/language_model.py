@@ -46,6 +46,19 @@ def token_totals(learned: DataFrame) -> tuple[int, int]:
     return total[0] or 0, total[1]
 
 
+def by_byte(values: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their second bytes and so on.
+
+    Most high bytes of counts and of gaps between sorted keys are zero; side by side they
+    take almost no room in a compressed shuffle.
+    """
+    return np.ascontiguousarray(values.astype("<i8")).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
+
+
 class Block:
     """The n-grams of a block of texts.
 
@@ -128,22 +141,23 @@ def score(docs: DataFrame, trust: float = 0.2, block_bytes: int = 8 << 20) -> Da
         block = Block(table)
         part = (block.keys >> KEY_BITS - 31) * blocks >> 31
         cuts = np.append(np.unique(part, return_index=True)[1], len(part))
-        data = [[values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for values in (block.keys, block.learned.astype("<i4"))]
+        spans = list(zip(cuts, cuts[1:]))
+        data = [by_byte(np.diff(block.keys[a:b], prepend=0)) for a, b in spans], [by_byte(block.learned[a:b]) for a, b in spans]
         number = pa.array([table.column("block")[0].as_py()] * (len(cuts) - 1), pa.int64())
         return pa.table([number, pa.array(part[cuts[:-1]]), *(pa.array(d, pa.binary()) for d in data)], ["block", "part", "keys", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.int64) for k in table.column("keys").to_pylist()]
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<i4")
+        keys = [np.cumsum(from_bytes(k)) for k in table.column("keys").to_pylist()]
+        counts = np.concatenate([from_bytes(c) for c in table.column("counts").to_pylist()])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, counts, len(distinct))[place].astype("<i8")
+        total = np.bincount(place, counts, len(distinct))[place]
         ends = np.cumsum([0, *map(len, keys)])
-        answers = pa.array([total[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+        answers = pa.array([by_byte(total[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
         return pa.table([table.column("block"), table.column("part"), answers], ["block", "part", "counts"])
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table)
-        counts = np.frombuffer(b"".join(answers.sort_by("part").column("counts").to_pylist()), "<i8")
+        counts = np.concatenate([from_bytes(c) for c in answers.sort_by("part").column("counts").to_pylist()])
         automaton = Automaton(block, counts, tokens, distinct, trust)
         known = np.add.reduceat((counts[block.single] > 0).astype(np.int64), block.start)
         base = np.add.reduceat(np.frombuffer(automaton.root)[block.single], block.start)
