@@ -3,20 +3,17 @@
 Requests apply in (requested_at, change_id) order, each against the registry as it stands
 after the earlier ones. Everything that depends only on the request itself (trimming,
 enum and station checks, metric normalisation) is computed as Spark columns. The order-
-dependent part — does the key exist, is the request accepted, what is the row now — runs
-per key with ``cogroup(...).applyInPandas``: one group holds one key's current row and
-its requests, which is small however large the registry is.
+dependent part — does the key exist, is the request accepted, what is the row now — is
+replayed in tasks with ``cogroup(...).applyInPandas``.
 
 Devices add one rule across keys: an external id may be held by one device at a time.
-Each pass records, per device, the interval of request order during which it holds each
-external id; a Spark join of every claim against those intervals finds the claims made
-while another device held the id. Those requests are rejected in the next pass, and
-passes repeat until the set of rejected claims no longer changes.
+Devices that are linked by the external ids they hold or claim are therefore replayed
+together: the connected groups of that graph are found first, and one ordered pass over
+each group settles all its claims, however long a chain of them is.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import pandas as pd
@@ -26,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..config import DEVICE_METRICS, DEVICE_STATUSES
 from ..functions.columns import blank_to_null, trim_ws
+from ..functions.components import components
 from ..schemas import DEVICE_SCHEMA, STATION_SCHEMA, names
 from ..session import checkpoint_root, ship_python_code
 from .fleet import sensor_metadata
@@ -40,13 +38,12 @@ DEVICE_CLEARABLE = ("installed_at", "last_seen_at")
 STATION_FIELDS = ("name", "description", "latitude", "longitude", "address", "city", "country")
 STATION_CLEARABLE = ("description", "address", "city", "country")
 
-MAX_PASSES = 20
-_LOG = logging.getLogger(__name__)
+REQUESTS_PER_TASK = 20_000
 
 
 def _all_in(arr, allowed: Sequence[str]):
     allowed_arr = F.array(*[F.lit(a) for a in allowed])
-    return F.coalesce(F.forall(arr, lambda x: F.array_contains(allowed_arr, x)), F.lit(True))
+    return F.coalesce(F.forall(arr, lambda x: x.isNotNull() & F.array_contains(allowed_arr, x)), F.lit(True))
 
 
 # --------------------------------------------------------------------------------------
@@ -64,79 +61,44 @@ def _none(v):
     return v
 
 
-def _sequence(state_row: dict | None, changes: list[dict], spec: dict) -> list[dict]:
-    """Apply one key's requests in order to its current row; return outcome, state and hold records."""
-    key = spec["key"]
-    cols = spec["columns"]
-    hold = spec.get("hold")
+def _replay(rows: dict, changes: list[dict], spec: dict) -> list[dict]:
+    """Apply requests in order to ``rows`` (by key); return an outcome per request, then the rows."""
+    key, cols, unique = spec["key"], spec["columns"], spec.get("unique")
+    rows = {k: {c: _none(row.get(c)) for c in cols} for k, row in rows.items()}
+    holder = {row[unique]: k for k, row in rows.items()} if unique else {}
     out: list[dict] = []
-    row = {c: _none(state_row.get(c)) for c in cols} if state_row is not None else None
-    holding = None
-    if row is not None and hold:
-        holding = {"external_id": row["external_id"], "from_ts": None, "from_id": None}
     for ch in sorted(changes, key=lambda r: (r["requested_at"], r["change_id"])):
         ch = {k: _none(v) for k, v in ch.items()}
-        op, reason, shown = ch["op"], None, None
-        exists = row is not None
+        op, k, shown = ch["op"], ch[key], None
+        row = rows.get(k)
+        claimed = ch.get(f"_{unique}") if unique else None
+        taken = f"duplicate {unique}" if claimed is not None and holder.get(claimed, k) != k else None
         if op == "create":
-            reason = ch["_reason"] or ("duplicate " + key if exists else None)
-            if reason is None and hold and ch.get("_conflict"):
-                reason = "duplicate external_id"
+            reason = ch["_reason"] or (f"duplicate {key}" if row else None) or taken
             shown = spec["create_row"](ch)
-            if reason is None:
-                row = shown
-                if hold:
-                    holding = {"external_id": row["external_id"], "from_ts": ch["requested_at"],
-                               "from_id": ch["change_id"]}
+            new = shown
         elif op == "update":
-            if not exists:
-                reason = "unknown " + key
-            else:
-                reason = ch["_reason"]
-                if reason is None and hold and ch.get("_conflict"):
-                    new_ext = ch.get("_external_id")
-                    if new_ext is not None and new_ext != row["external_id"]:
-                        reason = "duplicate external_id"
+            reason = (ch["_reason"] or taken) if row else f"unknown {key}"
             if reason is None:
-                new = dict(row)
-                for f in spec["fields"]:
-                    v = ch.get("_" + f)
-                    if v is not None:
-                        new[f] = v
-                clear = ch.get("clear")
-                for f in (list(clear) if clear is not None else []):
-                    new[f] = None
+                given = {f: ch.get(f"_{f}") for f in spec["fields"]}
+                cleared = ch["clear"] if ch.get("clear") is not None else []
+                shown = new = row | {f: v for f, v in given.items() if v is not None} | dict.fromkeys(cleared)
                 new["updated_at"] = ch["requested_at"]
-                if hold and new["external_id"] != row["external_id"]:
-                    out.append({"_kind": "hold", key: row[key], "external_id": row["external_id"],
-                                "from_ts": holding["from_ts"], "from_id": holding["from_id"],
-                                "to_ts": ch["requested_at"], "to_id": ch["change_id"]})
-                    holding = {"external_id": new["external_id"], "from_ts": ch["requested_at"],
-                               "from_id": ch["change_id"]}
-                row = new
-                shown = row
         elif op == "remove":
-            reason = None if exists else "unknown " + key
-            if reason is None:
-                shown = row
-                if hold:
-                    out.append({"_kind": "hold", key: row[key], "external_id": row["external_id"],
-                                "from_ts": holding["from_ts"], "from_id": holding["from_id"],
-                                "to_ts": ch["requested_at"], "to_id": ch["change_id"]})
-                    holding = None
-                row = None
+            reason, shown, new = None if row else f"unknown {key}", row, None
         else:
             reason = "unknown op"
-        rec = {"_kind": "change", key: ch[key], "change_id": ch["change_id"], "op": op,
-               "accepted": reason is None, "reason": reason}
-        if shown is not None:
-            rec.update({c: shown.get(c) for c in cols if c != key})
-        out.append(rec)
-    if row is not None:
-        out.append({"_kind": "state", **row})
-        if holding is not None:
-            out.append({"_kind": "hold", key: row[key], **holding})
-    return out
+        if reason is None:
+            if unique and row and holder.get(row[unique]) == k:
+                del holder[row[unique]]
+            if new is None:
+                del rows[k]
+            else:
+                rows[k] = new
+                holder |= {new[unique]: k} if unique else {}
+        record = {"_kind": "change", key: k, "change_id": ch["change_id"], "op": op, "accepted": reason is None, "reason": reason}
+        out.append(record | {c: shown.get(c) for c in cols if shown is not None and c != key})
+    return out + [{"_kind": "state", **row} for row in rows.values()]
 
 
 def _result_schema(spec: dict) -> T.StructType:
@@ -145,8 +107,6 @@ def _result_schema(spec: dict) -> T.StructType:
         T.StructField("_kind", T.StringType()), T.StructField("change_id", T.LongType()),
         T.StructField("op", T.StringType()), T.StructField("accepted", T.BooleanType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("from_ts", T.TimestampType()), T.StructField("from_id", T.LongType()),
-        T.StructField("to_ts", T.TimestampType()), T.StructField("to_id", T.LongType()),
     ]
     return T.StructType(base + extra)
 
@@ -172,45 +132,56 @@ def _typed(records: list[dict], columns: list, kinds: dict) -> pd.DataFrame:
     return pd.DataFrame(out, columns=columns)
 
 
+def _linked_keys(state: DataFrame, changes: DataFrame, key: str, unique: str) -> tuple[DataFrame, DataFrame]:
+    """Keys that hold or claim a common value of ``unique``, directly or through others.
+
+    Returns the registry's (key, value) pairs that the requests touch, and (_node, _group)
+    with a group number for each linked key.
+    """
+    claims = changes.filter(F.col(f"_{unique}").isNotNull()).select(key, F.col(f"_{unique}").alias(unique)).distinct()
+    held = state.select(key, unique)
+    involved = held.join(changes.select(key).distinct(), key, "left_semi").unionByName(
+        held.join(claims.select(unique).distinct(), unique, "left_semi")).distinct()
+    links = involved.unionByName(claims)
+    edges = links.select(_node(key).alias("a"), F.xxhash64(F.lit("value"), unique).alias("b"))
+    return involved, components(edges).select(F.col("node").alias("_node"), F.col("component").alias("_group"))
+
+
+def _node(key: str):
+    return F.xxhash64(F.lit("key"), key)
+
+
 def _run(state: DataFrame, changes: DataFrame, spec: dict) -> DataFrame:
-    """Sequence every key that has requests; pass the other registry rows through.
+    """Replay the requests of every key, together with the keys it is linked to.
 
-    Keys are hashed into buckets and each bucket is one pandas call that walks its keys
-    one by one, so Python is entered once per bucket rather than once per key. A bucket
-    holds about (keys with requests) / (shuffle partitions) keys.
+    Registry rows that no request can touch pass through. The others are hashed, group by
+    group, into buckets of about ``REQUESTS_PER_TASK`` requests; each bucket is one pandas
+    call.
     """
     ship_python_code()
     schema = _result_schema(spec)
     names_out = [f.name for f in schema.fields]
     kinds = {f.name: f.dataType for f in schema.fields}
     key = spec["key"]
-    touched = changes.select(key).distinct()
-    busy_state = state.join(touched, key, "left_semi")
-    idle_state = state.join(touched, key, "left_anti")
+    buckets = changes.count() // REQUESTS_PER_TASK + int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if spec.get("unique"):
+        involved, groups = _linked_keys(state, changes, key, spec["unique"])
+        touched = involved.select(key).distinct()
+    else:
+        touched, groups = changes.select(key).distinct(), None
 
     def fn(s: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        rows = {r[key]: r for r in s.to_dict("records")} if len(s) else {}
-        by_key: dict = {}
-        for r in (c.to_dict("records") if len(c) else []):
-            by_key.setdefault(r[key], []).append(r)
-        records: list[dict] = []
-        for k, reqs in by_key.items():
-            records.extend(_sequence(rows.get(k), reqs, spec))
-        return _typed(records, names_out, kinds)
-
-    n = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(key), F.lit(n))
-    sequenced = (
-        busy_state.withColumn("_bucket", bucket).groupBy("_bucket")
-        .cogroup(changes.withColumn("_bucket", bucket).groupBy("_bucket"))
-        .applyInPandas(fn, schema)
-    )
-    passed = idle_state.select(*[F.col(c) for c in spec["columns"]], F.lit("state").alias("_kind"))
-    if spec.get("hold"):
-        passed = passed.unionByName(
-            idle_state.select(key, "external_id", F.lit("hold").alias("_kind")), allowMissingColumns=True
-        )
-    return sequenced.unionByName(passed, allowMissingColumns=True).select(*names_out)
+        return _typed(_replay({r[key]: r for r in s.to_dict("records")}, c.to_dict("records"), spec), names_out, kinds)
+
+    def dealt(rows: DataFrame):
+        rows = rows.withColumn("_node", _node(key))
+        if groups is not None:
+            rows = rows.join(groups, "_node", "left").withColumn("_node", F.coalesce("_group", "_node")).drop("_group")
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64("_node"), F.lit(buckets))).drop("_node").groupBy("_bucket")
+
+    replayed = dealt(state.join(touched, key, "left_semi")).cogroup(dealt(changes)).applyInPandas(fn, schema)
+    passed = state.join(touched, key, "left_anti").select(*spec["columns"], F.lit("state").alias("_kind"))
+    return replayed.unionByName(passed, allowMissingColumns=True).select(*names_out)
 
 
 # --------------------------------------------------------------------------------------
@@ -228,7 +199,7 @@ def _device_row(ch: dict) -> dict:
 
 _DEVICE_SPEC = {
     "key": "device_id", "columns": DEVICE_COLUMNS, "fields": DEVICE_FIELDS, "schema": DEVICE_SCHEMA,
-    "create_row": _device_row, "hold": True,
+    "create_row": _device_row, "unique": "external_id",
 }
 
 
@@ -273,24 +244,6 @@ def prepare_device_changes(changes: DataFrame, stations: DataFrame) -> DataFrame
                     "_status", "_metrics", F.col("location_id").alias("_location_id"), "_reason")
 
 
-def _claims_in_conflict(prepared: DataFrame, holds: DataFrame) -> DataFrame:
-    """Requests claiming an external id while another device holds it (one row per change_id)."""
-    claims = prepared.filter(F.col("op").isin("create", "update") & F.col("_external_id").isNotNull()).select(
-        "change_id", F.col("device_id").alias("_claimer"), F.col("_external_id").alias("external_id"),
-        F.col("requested_at").alias("_t"),
-    )
-    h = holds.select("device_id", "external_id", "from_ts", "from_id", "to_ts", "to_id")
-    after_from = F.col("from_ts").isNull() | (F.col("from_ts") < F.col("_t")) | (
-        (F.col("from_ts") == F.col("_t")) & (F.col("from_id") < F.col("change_id")))
-    before_to = F.col("to_ts").isNull() | (F.col("_t") < F.col("to_ts")) | (
-        (F.col("_t") == F.col("to_ts")) & (F.col("change_id") < F.col("to_id")))
-    return (
-        claims.join(h, "external_id", "inner")
-        .filter((F.col("device_id") != F.col("_claimer")) & after_from & before_to)
-        .select("change_id").distinct()
-    )
-
-
 def apply_device_changes(devices: DataFrame, changes: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply device requests in order. Returns ``(outcomes, registry)``.
 
@@ -300,25 +253,7 @@ def apply_device_changes(devices: DataFrame, changes: DataFrame, stations: DataF
     """
     checkpoint_root(changes.sparkSession)
     prepared = prepare_device_changes(changes, stations)
-    state = devices.select(*DEVICE_COLUMNS)
-    conflicts = prepared.sparkSession.createDataFrame([], "change_id bigint")
-    result = None
-    for passes in range(1, MAX_PASSES + 1):
-        flagged = prepared.join(conflicts.withColumn("_conflict", F.lit(True)), "change_id", "left").withColumn(
-            "_conflict", F.coalesce("_conflict", F.lit(False))
-        )
-        result = _run(state, flagged, _DEVICE_SPEC).checkpoint(eager=True)
-        new_conflicts = _claims_in_conflict(prepared, result.filter(F.col("_kind") == "hold")).checkpoint(eager=True)
-        changed = (
-            new_conflicts.withColumn("_n", F.lit(1)).join(conflicts.withColumn("_o", F.lit(1)), "change_id", "full_outer")
-            .filter(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
-        )
-        conflicts = new_conflicts
-        if changed == 0:
-            _LOG.info("external id ownership settled after %d passes", passes)
-            break
-    else:
-        raise RuntimeError("external id ownership did not settle; requests form a cycle")
+    result = _run(devices.select(*DEVICE_COLUMNS), prepared, _DEVICE_SPEC).checkpoint(eager=True)
     outcomes = result.filter(F.col("_kind") == "change").select(
         "change_id", "op", "device_id", "accepted", "reason", *[c for c in DEVICE_COLUMNS if c != "device_id"]
     )
@@ -376,7 +311,7 @@ def _station_row(ch: dict) -> dict:
 
 _STATION_SPEC = {
     "key": "location_id", "columns": STATION_COLUMNS, "fields": STATION_FIELDS, "schema": STATION_SCHEMA,
-    "create_row": _station_row, "hold": False,
+    "create_row": _station_row,
 }
 
 _STATION_TEXT = ("name", "description", "address", "city", "country")

@@ -2,14 +2,12 @@
 
 All day buckets and epoch arithmetic are UTC, so every job pins the session time zone.
 Streaming checkpoints, keyed tables and lineage cuts go under the shared folder the
-cluster names in ``spark.checkpoint.dir``; a private folder is made only when that
-setting is absent (local runs and tests).
+cluster names in ``spark.checkpoint.dir``, which must be set.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,15 +24,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a private temporary folder only when unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    """The shared folder that ``spark.checkpoint.dir`` names; without it jobs could lose state."""
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="sensorflow-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -19,7 +19,8 @@ from ..schemas import MESSAGE_SCHEMA, WIRE_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+                  "allowSingleQuotes": "false"}
 
 # ISO-8601 date and time with 'T' or a space, optional fraction and optional offset.
 # Bare years, dates and epoch numbers are rejected before parsing.
@@ -68,6 +69,25 @@ def _parsed(messages: DataFrame, keep: tuple = ()) -> DataFrame:
     )
 
 
+def _strict() -> Column:
+    """True when the payload is one JSON value, with no text after it and no bare NaN or infinity.
+
+    A text whose only closing brace is its last character, and in which no such word stands
+    outside quotes, needs no further test; others must form an array of one element when
+    put in brackets.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), "_txt", F.lit("]"))) == 1
+    plain = F.col("_txt").rlike(r"^[^}]*\}\s*$") & ~F.col("_txt").rlike(r"[:,\[]\s*[+-]?(NaN|INF|Inf)")
+    return plain | F.coalesce(alone, F.lit(False))
+
+
+def _measure(name: str) -> Column:
+    """A parsed measure; of the texts for infinity, only "Infinity" and "-Infinity" count."""
+    value = F.col(f"_j.{name}")
+    spelled = F.get_json_object("_txt", f"$.{name}").isin("Infinity", "-Infinity")
+    return F.when(F.abs(value) != float("inf"), value).when(F.isnan(value) | spelled, value)
+
+
 def _is_object() -> Column:
     """True when the payload is a JSON object.
 
@@ -78,7 +98,7 @@ def _is_object() -> Column:
     corrupt = F.col(f"_j.{_CORRUPT}")
     any_field = any_of([F.col(f"_j.{f}").isNotNull() for f in WIRE_SCHEMA.fieldNames()])
     return (
-        F.when(F.col("_j").isNull(), F.lit(False))
+        F.when(F.col("_j").isNull() | ~_strict(), F.lit(False))
         .when(corrupt.isNull() | any_field, F.lit(True))
         .otherwise(F.json_object_keys("_txt").isNotNull())
     )
@@ -106,7 +126,8 @@ def decode_readings(messages: DataFrame, keep: tuple = ()) -> DataFrame:
         F.col("_j.locationId").alias("location_id"),
         ts.alias("ts"),
         F.to_date(ts).alias("day"),
-        *[F.col(f"_j.{m}").alias(m) for m in ("pm25", "pm10", "co2", "temperature", "humidity", "aqi")],
+        *[_measure(m).alias(m) for m in ("pm25", "pm10", "co2", "temperature", "humidity")],
+        F.col("_j.aqi").alias("aqi"),
         *[F.col(c) for c in keep],
     ]
     rows = parsed.select(F.explode(F.when(ok, F.array(F.struct(*fields)))).alias("_r"))

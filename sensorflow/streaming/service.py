@@ -8,9 +8,12 @@ start and returns, for backfills.
 
 from __future__ import annotations
 
+import math
 import os
+import time
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_RULES, Rules
 from ..sources.messages import read_messages
@@ -32,11 +35,7 @@ def run_pipeline(spark: SparkSession, source: str, dest: str, checkpoint_root: s
                                   os.path.join(checkpoint_root, "windows"), trigger, rules)
     queries = [ingest, windows]
     try:
-        if run_once:
-            for q in queries:
-                q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-        else:
-            spark.streams.awaitAnyTermination(timeout_s) if timeout_s else spark.streams.awaitAnyTermination()
+        _wait(queries, run_once, timeout_s)
     finally:
         for q in queries:
             if q.isActive:
@@ -44,3 +43,17 @@ def run_pipeline(spark: SparkSession, source: str, dest: str, checkpoint_root: s
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed") from q.exception()
+
+
+def _wait(queries: list[StreamingQuery], until_all_end: bool, timeout_s: float | None) -> None:
+    """Return once a query has failed, once one (or all) of them ended, or after ``timeout_s``.
+
+    Only the given queries count; others in the session may run or have ended.
+    """
+    deadline = time.monotonic() + (timeout_s or math.inf)
+    while time.monotonic() < deadline:
+        active = [q for q in queries if q.isActive]
+        failed = any(q.exception() is not None for q in queries if q not in active)
+        if failed or not active or (len(active) < len(queries) and not until_all_end):
+            return
+        time.sleep(0.2)

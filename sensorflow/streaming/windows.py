@@ -57,7 +57,13 @@ def _write_windows(batch: DataFrame, epoch: int, dest: str) -> None:
 
 def start_rolling_stats(messages: DataFrame, dest: str, checkpoint: str, trigger: dict | None = None,
                         rules: Rules = DEFAULT_RULES, query_name: str | None = None) -> StreamingQuery:
-    """Start the window query over a streaming message DataFrame."""
+    """Start the window query over a streaming message DataFrame.
+
+    Late rows are judged by the watermark in force for their own batch. Spark's support for
+    several stateful operators in one query judges them by the batch before; this query has
+    one such operator and turns that support off.
+    """
+    messages.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     updates = windowed_updates(valid_readings(enriched_stream(messages, rules=rules)), rules)
     writer = (
         updates.writeStream.outputMode("update")

@@ -250,3 +250,43 @@ def test_integrity_report_finds_each_defect(spark, data_dir):
             want |= {("station", i, "duplicate name") for i in ids}
     got = {(r.entity, r.entity_id, r.issue) for r in jobs.registry_integrity_report(spark, path).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("length", [24, 200])
+def test_chains_of_external_ids_settle_in_one_replay(spark, length):
+    """Each device asks for its neighbour's id; made up for the test, with ids freed at one end in half of the cases."""
+    import datetime as dt
+
+    from sensorflow.operators.registry import apply_device_changes
+    from sensorflow.schemas import DEVICE_SCHEMA, INPUT_SCHEMAS
+
+    start = dt.datetime(2026, 3, 1)
+    at = [start + dt.timedelta(minutes=i) for i in range(length + 2)]
+    devices = [{"device_id": f"d{i:03d}", "external_id": f"e{i:03d}", "name": "n", "location_id": "l", "status": "ACTIVE",
+                "metrics": ["PM25"], "installed_at": None, "last_seen_at": None, "created_at": start, "updated_at": start}
+               for i in range(length)]
+    blank = dict.fromkeys(("external_id", "name", "location_id", "status", "metrics", "clear"))
+    blocked = [{"change_id": i, "op": "update", "device_id": f"d{i:03d}", "requested_at": at[i], **blank, "external_id": f"e{i + 1:03d}"}
+               for i in range(length - 1)]
+    freed = [{"change_id": 0, "op": "remove", "device_id": f"d{length - 1:03d}", "requested_at": at[0], **blank}]
+    freed += [{"change_id": length - i, "op": "update", "device_id": f"d{i:03d}", "requested_at": at[length - i], **blank,
+               "external_id": f"e{i + 1:03d}"} for i in range(length - 1)]
+    stations = spark.createDataFrame([("l",)], "location_id string")
+    table = spark.createDataFrame([tuple(d[f.name] for f in DEVICE_SCHEMA) for d in devices], DEVICE_SCHEMA)
+    for changes, accepted in ((blocked, 0), (freed, length)):
+        schema = INPUT_SCHEMAS["sensor_changes"]
+        requests = spark.createDataFrame([tuple(c[f.name] for f in schema) for c in changes], schema)
+        outcomes, registry = apply_device_changes(table, requests, stations)
+        assert outcomes.filter("accepted").count() == accepted
+        expected, _ = replay_devices(devices, changes, {"l"})
+        assert {r.device_id: r.external_id for r in registry.collect()} == {k: d["external_id"] for k, d in expected.items()}
+
+
+def test_a_null_metric_is_invalid(spark):
+    from sensorflow.operators.registry import prepare_device_changes
+    from sensorflow.schemas import INPUT_SCHEMAS
+
+    schema = INPUT_SCHEMAS["sensor_changes"]
+    values = {"change_id": 1, "op": "create", "device_id": "d", "external_id": "e", "name": "n", "location_id": "l", "metrics": ["PM25", None]}
+    request = spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema)
+    assert prepare_device_changes(request, spark.createDataFrame([("l",)], "location_id string")).first()._reason == "invalid metric"

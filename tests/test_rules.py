@@ -152,3 +152,21 @@ def test_limits_are_checked(spark, data_dir):
 
     with pytest.raises(ValueError):
         views.device_readings(spark, f"{data_dir}/sf0.001", limit=0)
+
+
+def test_only_one_strict_json_object_decodes(spark):
+    """Payloads are deliberately corrupted for the test."""
+    import datetime as dt
+
+    from sensorflow.schemas import MESSAGE_SCHEMA
+    from sensorflow.sources.messages import decode_readings, quarantine_messages
+
+    good = '{"deviceId":"d","locationId":"l","timestamp":"2026-03-02T00:00:00Z","pm25":%s}'
+    kept = {good % '"NaN"': "nan", good % '"-Infinity"': "-inf", good % '"+INF"': "None", good % "1.5" + " \n": "1.5",
+            good[:-1] % "2" + ',"diag":{"a":"} {"}}': "2.0", good % '"12"': "None"}
+    dropped = [good % "1" + " tail", good % "1" + good % "2", good % "1" + "," + good % "2", good % "1" + "}",
+               (good % "1").replace('"', "'"), good % "NaN", "[" + good % "1" + "]", ""]
+    rows = [(i, b"d", p.encode(), "t", 0, dt.datetime(2026, 3, 2)) for i, p in enumerate([*kept, *dropped])]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    assert {r.seq: str(r.pm25) for r in decode_readings(messages).collect()} == dict(enumerate(kept.values()))
+    assert {r.seq for r in quarantine_messages(messages).collect()} == set(range(len(kept), len(rows)))

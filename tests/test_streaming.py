@@ -52,7 +52,7 @@ def stream_of(spark, folder):
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
-LATE = [[600], [900], [901], [100, 745, 790]]
+LATE = [[600], [900], [100, 745, 790]]
 
 
 def test_late_rows_follow_the_watermark(spark, scratch_dir):
@@ -150,9 +150,6 @@ def test_replay_check_reports_no_change(spark, data_dir):
         assert r.changed_rows == 0 and r.rows_after == r.rows_before, r
 
 
-@pytest.mark.xfail(strict=False, reason="known open issue: after other streaming queries in the same JVM, "
-                   "starting both service queries together can overflow a stream thread's stack; "
-                   "passes when run on its own")
 def test_service_runs_both_queries_until_stopped(spark, scratch_dir, data_dir):
     from sensorflow.streaming.service import run_pipeline
 
@@ -174,10 +171,30 @@ def test_service_runs_both_queries_until_stopped(spark, scratch_dir, data_dir):
         have = read_table(spark, os.path.join(dest, "ingest"), ig.LATEST).select(*want.columns)
         return same(have, want) and same(stored_windows(spark, os.path.join(dest, "windows")), want_w)
 
-    # Each run stops after a bound and the next resumes from the checkpoints, as after a restart.
-    for _ in range(6):
-        run_pipeline(spark, src, dest, ck, run_once=False, timeout_s=30)
-        assert not spark.streams.active
-        if caught_up():
-            break
+    ended = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    ended.stop()  # a query that ended earlier in the session must not end the service
+    run_pipeline(spark, src, dest, ck, run_once=False, timeout_s=60)
+    assert not spark.streams.active
     assert caught_up()
+
+
+@pytest.mark.parametrize("run_once", [True, False])
+def test_service_ends_promptly_when_one_query_fails(spark, scratch_dir, monkeypatch, run_once):
+    from sensorflow.streaming import service
+
+    src = os.path.join(scratch_dir, "src")
+    write_batches(spark, src, [[600], [900]])
+
+    def failing(messages, dest, checkpoint, trigger, rules):
+        def fail(batch, epoch):
+            raise ValueError("made to fail")
+
+        writer = messages.writeStream.foreachBatch(fail).option("checkpointLocation", checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    monkeypatch.setattr(service, "start_rolling_stats", failing)
+    began = time.monotonic()
+    with pytest.raises(RuntimeError):
+        service.run_pipeline(spark, src, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"), run_once=run_once,
+                             source_options={"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}, timeout_s=120)
+    assert time.monotonic() - began < 60 and not spark.streams.active
