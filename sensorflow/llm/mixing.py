@@ -79,7 +79,7 @@ def mix(
     share: float = 1.5,
     repeats: int = 2,
     block_tokens: int = 8,
-    shard_rows: int = 500_000,
+    shard_rows: int = 50_000,
     seed: int = 7,
 ) -> DataFrame:
     """How many words of each document the mix takes.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -10,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import checkpoint_root, ship_python_code
 from .text import map_arrow, sliced, texts
 
 CACHED_WORDS = 400_000
+ALPHABET = string.ascii_lowercase
 
 
 class Encoder:
@@ -22,26 +26,44 @@ class Encoder:
 
     The tokenizer drops white space and never joins characters across it, so the ids of a
     text are those of its words in turn. Each word is encoded once while it stays in a
-    bounded cache.
+    bounded cache. If the tokenizer leaves a run of the letters a-z as it is, and parts a
+    mark after it, words of that form go straight to its vocabulary.
     """
 
     def __init__(self, tokenizer: str):
-        import os
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.marks = {b"": b""} if self.parts(ALPHABET) == [ALPHABET] else {}
+        for mark in ".,!?;:" if self.marks else "":
+            if self.parts(ALPHABET + mark) == [ALPHABET, mark]:
+                self.marks[mark.encode()] = self.plain(mark)
+
+    def parts(self, text: str) -> list[str]:
+        """What the tokenizer looks up for ``text``."""
+        normal, before = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normal.normalize_str(text) if normal else text
+        return [part for part, _ in before.pre_tokenize_str(text)] if before else [text]
+
+    def plain(self, part: str) -> bytes:
+        return np.array([token.id for token in self.model.tokenize(part)], "<u4").tobytes()
 
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = text.lower().split()
-        fresh = list(set(words).difference(self.known))
+        fresh = set(words).difference(self.known)
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known.clear()
-            fresh = list(set(words))
-        for word, found in zip(fresh, self.tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)):
+            fresh = set(words)
+        other = []
+        for word in fresh:
+            stem, mark = (word[:-1], word[-1:]) if word[-1:] in self.marks else (word, b"")
+            if stem.isalpha() and mark in self.marks:  # for bytes, letters are ASCII letters
+                self.known[word] = (self.known.get(stem) or self.plain(stem.decode())) + self.marks[mark]
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch([w.decode() for w in other], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, words))
 

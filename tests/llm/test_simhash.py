@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from sensorflow.functions.components import components
 from sensorflow.llm import simhash
-from sensorflow.llm.components import components
 
 
 def plain_fingerprint(text: str | None) -> int:
