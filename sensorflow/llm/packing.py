@@ -7,6 +7,7 @@ import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,12 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs in turn, so that they share its words."""
+    return Encoder(tokenizer)
+
+
 def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
     """Every whole text as token pieces: doc_id, piece (from 0), start, length, ids_crc32.
 
@@ -79,7 +86,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) ->
     finish = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         for batch in sliced(batches):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
