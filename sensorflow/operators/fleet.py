@@ -7,6 +7,8 @@ The only explicit broadcasts are of one-row aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +66,11 @@ def device_status(devices: DataFrame, stations: DataFrame, latest: DataFrame) ->
     )
 
 
-def station_sensors(stations: DataFrame, devices: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per station, its registered devices with their latest values and a place label."""
+def station_sensors(stations: DataFrame, devices: DataFrame, latest: DataFrame,
+                    ids: Sequence[str] | None = None) -> DataFrame:
+    """Per station (or those among ``ids``), its registered devices with their latest values and a place label."""
+    if ids is not None:
+        stations = stations.filter(F.col("location_id").isin(*ids))
     s = stations.select("location_id", F.col("name").alias("station_name"), place_label().alias("place"))
     d = devices.select("device_id", F.col("name").alias("device_name"), "location_id")
     r = latest.select("device_id", "ts", "aqi", "pm25", "co2", "temperature", F.col("alert_level").alias("_lv"))

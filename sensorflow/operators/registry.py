@@ -401,7 +401,8 @@ def sync_registry(feed: DataFrame, stations: DataFrame, devices: DataFrame,
                   now="2026-03-05T00:00:00Z") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Idempotent load of an external listing: stations by trimmed name, devices by external id.
 
-    Returns ``(device_rows, new_stations, new_devices)``: the per-external-id result rows
+    Natural keys are compared trimmed, stored ones too; of several stored rows with one key
+    the smallest id takes the load. Returns ``(device_rows, new_stations, new_devices)``: the per-external-id result rows
     and the station and device tables after the load. Fresh ids are hashes of the natural
     key, so reruns give the same ids.
     """
@@ -432,7 +433,8 @@ def sync_registry(feed: DataFrame, stations: DataFrame, devices: DataFrame,
     last_device = f.groupBy("_ext").agg(F.max(F.struct("feed_row", "device_name", "_loc_name")).alias("_b")).select(
         "_ext", F.col("_b.device_name").alias("_dname"), F.col("_b._loc_name").alias("_loc_name")
     )
-    reg = devices.select(F.col("external_id").alias("_ext"), "device_id", "installed_at", "metrics", "created_at")
+    kept = ["device_id", "installed_at", "metrics", "created_at"]
+    reg = devices.groupBy(trim_ws("external_id").alias("_ext")).agg(F.min(F.struct(*kept)).alias("_d")).select("_ext", "_d.*")
     rows = (
         last_device.join(st_rows.select(F.col("name").alias("_loc_name"), "location_id"), "_loc_name", "left")
         .join(reg, "_ext", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import CRITICAL, NORMAL, WARNING
 from ..functions.columns import epoch_ms
 from ..functions.ordered import lower_median, with_previous, with_running_max_before, with_running_sum
+from ..session import written_once
 
 _MEASURES = ("pm25", "pm10", "co2", "temperature", "humidity", "aqi")
 
@@ -104,7 +105,7 @@ def device_relocations(devices: DataFrame, by_device: DataFrame) -> DataFrame:
 
 def reading_gaps(by_device: DataFrame, min_gap_ms: int = 600_000) -> DataFrame:
     """Gaps longer than ``min_gap_ms`` between a device's consecutive distinct reading times."""
-    times = by_device.select("device_id", "ts").distinct().withColumn("_bucket", F.date_trunc("hour", "ts"))
+    times = written_once(by_device.select("device_id", "ts").distinct()).withColumn("_bucket", F.date_trunc("hour", "ts"))
     prev = with_previous(times, ["device_id"], "ts", "_bucket", "_prev")
     gap = epoch_ms("ts") - epoch_ms("_prev")
     return prev.filter(F.col("_prev").isNotNull() & (gap > min_gap_ms)).select(
@@ -172,15 +173,16 @@ def duplicate_delivery_report(decoded: DataFrame) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("seq").alias("distinct_seqs"),
-        F.countDistinct("msg_value").alias("distinct_payloads"),
+        F.countDistinct("_payload").alias("distinct_payloads"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     ]
     for m in _MEASURES:
         aggs += [F.min(m).alias(f"_mn_{m}"), F.max(m).alias(f"_mx_{m}"), F.count(m).alias(f"_c_{m}")]
-    # Only readings held by two or more rows need the distinct counts over their payloads.
-    repeated = decoded.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    copies = decoded.join(repeated.select("device_id", "ts"), ["device_id", "ts"], "left_semi")
+    # Payloads are compared by digest, and only where two or more rows hold a reading.
+    rows = written_once(decoded.select("device_id", "ts", "seq", F.sha2("msg_value", 256).alias("_payload"), *_MEASURES))
+    repeated = rows.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    copies = rows.join(repeated.select("device_id", "ts"), ["device_id", "ts"], "left_semi")
     g = copies.groupBy("device_id", "ts").agg(*aggs)
     differs = F.lit(False)
     for m in _MEASURES:
@@ -197,7 +199,7 @@ def late_arrival_report(decoded: DataFrame, late_ms: int = 120_000, seq_bucket:
     lag = arrival minus event time in milliseconds. A reading is out of order when its
     ts is earlier than the newest ts among the device's readings with a smaller seq.
     """
-    rows = decoded.select("device_id", "seq", "ts", "arrived_at").withColumn(
+    rows = written_once(decoded.select("device_id", "seq", "ts", "arrived_at")).withColumn(
         "lag_ms", epoch_ms("arrived_at") - epoch_ms("ts")
     ).withColumn("_bucket", F.floor(F.col("seq") / F.lit(seq_bucket)))
     base = rows.groupBy("device_id").agg(
@@ -242,7 +244,7 @@ def unregistered_reporters(decoded: DataFrame, devices: DataFrame) -> DataFrame:
 
 def alert_episodes(alerts: DataFrame, quiet_ms: int = 300_000) -> DataFrame:
     """Runs of a device's alerts no more than ``quiet_ms`` apart, one row per run."""
-    a = alerts.select("device_id", "ts", "location_id", "alert_level", "metric_value").withColumn(
+    a = written_once(alerts.select("device_id", "ts", "location_id", "alert_level", "metric_value")).withColumn(
         "_bucket", F.date_trunc("hour", "ts")
     )
     prev = with_previous(a, ["device_id"], "ts", "_bucket", "_prev")

@@ -8,6 +8,7 @@ so a busy key never moves more than N rows per partition.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import js_round
 from ..functions.ordered import global_position, with_position
 from ..schemas import LATEST_COLUMNS
+from ..session import written_once
 
 
 def _check_limit(limit: int) -> int:
@@ -35,28 +37,47 @@ _READING_VALUES = ["pm25", "pm10", "co2", "temperature", "humidity", "aqi", "ano
                    "quality_status", "processed_at", "processing_latency_ms"]
 
 
-def device_readings(by_device: DataFrame, limit: int = 100) -> DataFrame:
-    """Newest readings of every (device_id, day), rank 1 the newest."""
-    ranked = top_per_key(by_device, ["device_id", "day"], [F.col("ts").desc()], limit)
+def only(df: DataFrame, **wanted) -> DataFrame:
+    """Rows whose columns equal the values given; a None leaves its column free.
+
+    On a table stored by day the day picks the partitions to read, and the key is tested
+    inside the Parquet scan.
+    """
+    for column, value in wanted.items():
+        if value is not None:
+            df = df.filter(F.col(column) == F.lit(value))
+    return df
+
+
+def device_readings(by_device: DataFrame, limit: int = 100, device_id: str | None = None,
+                    day: dt.date | None = None) -> DataFrame:
+    """Newest readings of every (device_id, day), or of the one asked for, rank 1 the newest."""
+    ranked = top_per_key(only(by_device, device_id=device_id, day=day), ["device_id", "day"], [F.col("ts").desc()], limit)
     return ranked.select("device_id", "day", "rank", "ts", "location_id", *_READING_VALUES)
 
 
-def location_readings(by_location: DataFrame, limit: int = 100) -> DataFrame:
-    """Newest readings of every (location_id, day), ties by device_id ascending."""
-    ranked = top_per_key(by_location, ["location_id", "day"], [F.col("ts").desc(), F.col("device_id").asc()], limit)
+def location_readings(by_location: DataFrame, limit: int = 100, location_id: str | None = None,
+                      day: dt.date | None = None) -> DataFrame:
+    """Newest readings of every (location_id, day), or of the one asked for, ties by device_id ascending."""
+    ranked = top_per_key(only(by_location, location_id=location_id, day=day), ["location_id", "day"],
+                         [F.col("ts").desc(), F.col("device_id").asc()], limit)
     return ranked.select("location_id", "day", "rank", "ts", "device_id", *_READING_VALUES)
 
 
-def device_alerts(alerts: DataFrame, limit: int = 20) -> DataFrame:
-    """Newest alerts of every (device_id, day), ties by alert_type ascending."""
-    ranked = top_per_key(alerts, ["device_id", "day"], [F.col("ts").desc(), F.col("alert_type").asc()], limit)
+def device_alerts(alerts: DataFrame, limit: int = 20, device_id: str | None = None,
+                  day: dt.date | None = None) -> DataFrame:
+    """Newest alerts of every (device_id, day), or of the one asked for, ties by alert_type ascending."""
+    ranked = top_per_key(only(alerts, device_id=device_id, day=day), ["device_id", "day"],
+                         [F.col("ts").desc(), F.col("alert_type").asc()], limit)
     return ranked.select("device_id", "day", "rank", "ts", "alert_type", "location_id", "alert_level", "message",
                          "metric", "metric_value", "threshold", "anomaly_score")
 
 
-def device_aggregates(windows: DataFrame, limit: int = 30) -> DataFrame:
-    """Newest window statistics of every (device_id, day), ties by location_id ascending."""
-    ranked = top_per_key(windows, ["device_id", "day"], [F.col("window_start").desc(), F.col("location_id").asc()], limit)
+def device_aggregates(windows: DataFrame, limit: int = 30, device_id: str | None = None,
+                      day: dt.date | None = None) -> DataFrame:
+    """Newest window statistics of every (device_id, day), or of the one asked for, ties by location_id ascending."""
+    ranked = top_per_key(only(windows, device_id=device_id, day=day), ["device_id", "day"],
+                         [F.col("window_start").desc(), F.col("location_id").asc()], limit)
     return ranked.select("device_id", "day", "rank", "window_start", "window_end", "location_id", "sample_count",
                          "avg_pm25", "avg_pm10", "avg_co2", "avg_temperature", "avg_humidity", "avg_aqi", "max_aqi")
 
@@ -70,8 +91,14 @@ def latest_reading(latest: DataFrame, ids: DataFrame | None = None, id_column: s
     return rows.join(wanted, "device_id", "left_semi")
 
 
-def list_devices(devices: DataFrame) -> DataFrame:
-    """Devices numbered by name (binary order, then device_id) overall and within their station."""
+def list_devices(devices: DataFrame, location_id: str | None = None, ids: Sequence[str] | None = None) -> DataFrame:
+    """Devices numbered by name (binary order, then device_id) overall and within their station.
+
+    Only those at ``location_id`` or among ``ids`` are listed and numbered, where given.
+    """
+    devices = only(devices, location_id=location_id)
+    if ids is not None:
+        devices = devices.filter(F.col("device_id").isin(*ids))
     ranked = global_position(devices, ["name", "device_id"], "position")
     w = Window.partitionBy("location_id").orderBy("name", "device_id")
     return ranked.withColumn("station_position", F.row_number().over(w)).select(
@@ -80,8 +107,10 @@ def list_devices(devices: DataFrame) -> DataFrame:
     )
 
 
-def list_locations(stations: DataFrame) -> DataFrame:
-    """Stations numbered by name (binary order, then location_id)."""
+def list_locations(stations: DataFrame, ids: Sequence[str] | None = None) -> DataFrame:
+    """Stations, or those among ``ids``, numbered by name (binary order, then location_id)."""
+    if ids is not None:
+        stations = stations.filter(F.col("location_id").isin(*ids))
     return global_position(stations, ["name", "location_id"], "position").select(
         "location_id", "position", "name", "description", "latitude", "longitude", "address", "city", "country",
     )
@@ -89,7 +118,9 @@ def list_locations(stations: DataFrame) -> DataFrame:
 
 def reading_series(by_device: DataFrame) -> DataFrame:
     """Trend series per device, oldest first: aqi, pm25 and CO2 in tens (rounded half up)."""
-    base = by_device.select("device_id", "ts", "aqi", "pm25", "co2").withColumn("_bucket", F.date_trunc("hour", "ts"))
+    base = written_once(by_device.select("device_id", "ts", "aqi", "pm25", "co2")).withColumn(
+        "_bucket", F.date_trunc("hour", "ts")
+    )
     numbered = with_position(base, ["device_id"], ["ts"], "_bucket", "position")
     return numbered.select("device_id", "position", "ts", "aqi", "pm25",
                            js_round(F.col("co2") / F.lit(10.0)).cast("bigint").alias("co2_tens"))
@@ -97,7 +128,7 @@ def reading_series(by_device: DataFrame) -> DataFrame:
 
 def aggregate_series(windows: DataFrame) -> DataFrame:
     """Trend series of window statistics per device, oldest first."""
-    base = windows.select("device_id", "location_id", "window_start", "avg_aqi", "max_aqi").withColumn(
+    base = written_once(windows.select("device_id", "location_id", "window_start", "avg_aqi", "max_aqi")).withColumn(
         "_bucket", F.date_trunc("hour", "window_start")
     )
     numbered = with_position(base, ["device_id"], ["window_start", "location_id"], "_bucket", "position")

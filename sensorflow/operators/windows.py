@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..config import CRITICAL, DEFAULT_RULES, WARNING, Rules
 from ..functions.columns import arrival_batch
 from ..schemas import names, WINDOW_STATS_SCHEMA
+from ..session import written_once
 
 WINDOW_STATS_COLUMNS = names(WINDOW_STATS_SCHEMA)
 _MEASURES = ("pm25", "pm10", "co2", "temperature", "humidity")
@@ -77,10 +78,9 @@ def rolling_stats_with_watermark(valid: DataFrame, rules: Rules = DEFAULT_RULES)
     window table holds once the log is consumed, computed as one batch job.
     """
     size = rules.window_size_s * 1_000_000
+    valid = written_once(valid.select("device_id", "location_id", "ts", "arrived_at", *_MEASURES, "aqi"))
     marks = batch_watermarks(valid, rules)
-    rows = valid.select("device_id", "location_id", "ts", "arrived_at", *_MEASURES, "aqi").withColumn(
-        "batch_id", arrival_batch("arrived_at", rules)
-    )
+    rows = valid.withColumn("batch_id", arrival_batch("arrived_at", rules))
     exploded = (
         rows.join(marks, "batch_id", "left")
         .withColumn("_start_us", F.explode(window_starts(rules)))

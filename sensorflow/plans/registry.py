@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import fleet as fl
 from ..operators import registry as rg
 from ..session import prepare
-from ..sources.inputs import read_input
+from ..sources.inputs import read_input, table_path
 
 
 def _inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -94,6 +94,20 @@ def publish_device_changes(spark: SparkSession, folder: str, dest: str) -> None:
     orphans.write.mode("overwrite").parquet(os.path.join(dest, "sensor_metadata_rejects"))
 
 
+def publish_registry_sync(spark: SparkSession, folder: str, dest: str) -> None:
+    """Load the external listing and write both registries and the metadata; a rerun on the result changes nothing."""
+    feed, stations, devices = _inputs(spark, folder, "registry_feed", "stations", "sensors")
+    _, new_stations, new_devices = rg.sync_registry(feed, stations, devices, "2026-03-05T00:00:00Z")
+    written = []
+    for name, rows in (("sensors", new_devices), ("stations", new_stations)):
+        path = table_path(dest, name)
+        rows.write.mode("overwrite").parquet(path)
+        written.append(spark.read.parquet(path))
+    meta, orphans = fl.sensor_metadata(*written)
+    meta.write.mode("overwrite").parquet(table_path(dest, "sensor_metadata"))
+    orphans.write.mode("overwrite").parquet(table_path(dest, "sensor_metadata_rejects"))
+
+
 def publish_station_changes(spark: SparkSession, folder: str, dest: str) -> None:
     """Apply station requests and write the registry, its rejects and refreshed metadata names."""
     stations, changes, devices = _inputs(spark, folder, "stations", "station_changes", "sensors")

@@ -11,7 +11,7 @@ from ..operators import reports as rp
 from ..operators import serving as sv
 from ..operators import windows as wn
 from ..operators.enrich import valid_readings
-from ..session import prepare
+from ..session import prepare, written_once
 from ..sources.inputs import read_input, spread
 from ..sources.messages import decode_readings
 from ..streaming import changes as ch
@@ -115,7 +115,7 @@ def merge_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The five most recent alerts per device from the stored log and the live feed."""
-    e = enriched(spark, folder)
+    e = written_once(valid_readings(enriched(spark, folder)))
     live = ch.live_alerts(ch.reading_changes_batch(e))
     return sv.recent_alerts(rd.alerts_by_device_day(e), live, 5)
 
@@ -155,7 +155,7 @@ def station_health(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row fleet overview."""
     devices, stations = _inputs(spark, folder, "sensors", "stations")
-    e = enriched(spark, folder)
+    e = written_once(enriched(spark, folder))
     return fl.fleet_summary(stations, devices, rd.latest_per_device(e), rd.batch_metrics(e))
 
 

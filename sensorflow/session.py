@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -33,6 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def written_once(rows: DataFrame) -> DataFrame:
+    """``rows`` from a reliable checkpoint, for jobs that read them several times.
+
+    Without it every branch of the plan would scan and parse the whole log again.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the checkpoint root."""
     root = checkpoint_root(spark)

@@ -8,24 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import INPUT_SCHEMAS
 
+LOG_PARTITIONS = "spark.sensorflow.logPartitions"
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+def spread(log: DataFrame) -> DataFrame:
+    """Deal a message log out to as many partitions as ``spark.sensorflow.logPartitions`` says.
 
-    A log stored as one large Parquet row group is read by one task; CPU-heavy steps
-    after it (JSON parsing) would then run serially. Round-robin repartitioning fixes
-    that without keys, hence without skew. Scans that are already wide are left alone.
+    Meant for a log stored as a few large row groups, each of which one task would parse
+    alone. Unset, the log keeps the partitions of its scan and nothing is shuffled.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the scan as is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    partitions = log.sparkSession.conf.get(LOG_PARTITIONS, None)
+    return log.repartition(int(partitions)) if partitions else log
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

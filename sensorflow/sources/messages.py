@@ -26,6 +26,9 @@ _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
 # Bare years, dates and epoch numbers are rejected before parsing.
 ISO_TIMESTAMP = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
 
+# Most that one micro-batch reads of a backlog.
+TRIGGER_LIMIT = {"parquet": {"maxBytesPerTrigger": str(64 << 30)}, "kafka": {"maxOffsetsPerTrigger": "200000000"}}
+
 # Reasons a message is dropped, in the order they are tested.
 NOT_JSON = "not json"
 MISSING_DEVICE = "missing device"
@@ -41,9 +44,12 @@ def read_messages(spark: SparkSession, source: str, options: dict | None = None,
     topic_partition, arrived_at``; a stream reads the folder with the declared schema.
     With ``fmt="kafka"`` the broker's ``key, value, offset, partition, topic, timestamp``
     are renamed to the same shape, ``seq`` being the offset. A single file is streamed by
-    watching its folder with a file-name filter.
+    watching its folder with a file-name filter. A micro-batch takes no more than
+    ``TRIGGER_LIMIT``, unless ``options`` set a limit of their own.
     """
     options = dict(options or {})
+    if stream and not any(name.startswith("max") for name in options):
+        options.update(TRIGGER_LIMIT.get(fmt, {}))
     if fmt == "kafka":
         reader = spark.readStream if stream else spark.read
         raw = reader.format("kafka").options(**options).load()

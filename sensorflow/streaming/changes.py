@@ -54,23 +54,28 @@ def live_alerts(changes: DataFrame) -> DataFrame:
     )
 
 
-def subscribed_readings(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def subscribed_readings(changes: DataFrame, subscriptions: DataFrame, parts: int = 32) -> DataFrame:
     """Route the feed to every client with an open subscription to the device at arrival.
 
     A subscription is open from subscribed_at (inclusive) to unsubscribed_at (exclusive,
-    or forever). Repeated subscriptions of a client to a device give one delivery. The
-    join is on device_id; adaptive execution splits a device followed by many clients.
+    or forever). Repeated subscriptions of a client to a device give one delivery.
+
+    Every device's feed is dealt into ``parts`` by event time, and its subscriptions are
+    repeated in each, so a busy device that many clients follow is shared by many tasks.
     """
-    subs = subscriptions.select("client_id", "device_id", "subscribed_at", "unsubscribed_at")
-    j = changes.select("device_id", "ts", "emitted_batch", "alert_level", "aqi", "arrived_at").join(
-        subs, "device_id", "inner"
+    subs = subscriptions.select("client_id", "device_id", "subscribed_at", "unsubscribed_at").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     )
+    j = changes.select(
+        "device_id", "ts", "emitted_batch", "alert_level", "aqi", "arrived_at",
+        F.pmod(F.xxhash64("ts"), F.lit(parts)).cast("int").alias("_part"),
+    ).join(subs, ["device_id", "_part"], "inner")
     open_now = (F.col("subscribed_at") <= F.col("arrived_at")) & (
         F.col("unsubscribed_at").isNull() | (F.col("arrived_at") < F.col("unsubscribed_at"))
     )
     return (
         j.filter(open_now)
-        .groupBy("client_id", "device_id", "ts")
+        .groupBy("client_id", "device_id", "_part", "ts")
         .agg(F.first("emitted_batch").alias("emitted_batch"), F.first("alert_level").alias("alert_level"),
              F.first("aqi").alias("aqi"))
         .select("client_id", F.concat(F.lit("device:"), F.col("device_id")).alias("channel"), "device_id", "ts",

@@ -7,7 +7,13 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from sensorflow.operators import serving
 from sensorflow.plans import pipeline, views
+from sensorflow.schemas import STORED_READING_SCHEMA
+from sensorflow.sources.store import read_declared, write_partitioned
+from sensorflow.streaming.changes import subscribed_readings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas",
                 "MapInPandas", "AggregateInPandas")
@@ -22,6 +28,42 @@ def test_message_json_is_parsed_once(spark, data_dir):
     assert len(re.findall(r"from_json\(", plan)) == 1, plan
 
 
+@pytest.mark.parametrize("job", [views.late_arrival_report, views.alert_episodes, views.reading_gaps, views.reading_series,
+                                 views.aggregate_series, views.recent_alerts, views.fleet_summary,
+                                 views.duplicate_delivery_report, pipeline.rolling_window_stream])
+def test_branches_read_the_parsed_log_from_a_checkpoint(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "from_json(" not in plan and "Scan ExistingRDD" in plan, plan
+
+
+def test_lookup_of_one_device_reads_one_day(spark, data_dir, scratch_dir):
+    stored = pipeline.read_stored_readings(spark, os.path.join(data_dir, "sf0.001"))
+    write_partitioned(stored, scratch_dir, ("day",), ("device_id", "ts"))
+    device, day = stored.select("device_id", "day").orderBy("device_id", "day").first()
+    found = serving.device_readings(read_declared(spark, scratch_dir, STORED_READING_SCHEMA), 5, device_id=device, day=day)
+    tree = _plan(found)
+    assert re.search(r"PartitionFilters: \[[^\]]*day", tree) and f"EqualTo(device_id,{device})" in tree, tree
+    everything = serving.device_readings(stored, 5).where(f"device_id = '{device}' and day = '{day}'")
+    assert found.count() > 0 and sorted(found.collect()) == sorted(everything.collect())
+
+
+def test_busy_device_is_split_between_tasks(spark):
+    changes = spark.range(3000).selectExpr(
+        "'busy' device_id", "timestamp_seconds(id) ts", "id emitted_batch", "'NORMAL' alert_level", "1 aqi",
+        "timestamp_seconds(id) arrived_at")
+    follows = spark.createDataFrame([("a", "busy"), ("a", "busy"), ("b", "busy"), ("c", "idle")], "client_id string, device_id string")
+    follows = follows.selectExpr("*", "timestamp_seconds(1000) subscribed_at", "timestamp_seconds(2000) unsubscribed_at")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        routed = subscribed_readings(changes, follows)
+        per_task = [r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(per_task) == 2000 and max(per_task) < 1200, per_task
+
+
 @pytest.mark.parametrize("job", [pipeline.rolling_window_stats, pipeline.latest_reading_by_device,
                                  views.reading_series, views.late_arrival_report, views.alert_episodes,
                                  views.station_map, views.subscription_fanout])

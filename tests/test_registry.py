@@ -290,3 +290,14 @@ def test_a_null_metric_is_invalid(spark):
     values = {"change_id": 1, "op": "create", "device_id": "d", "external_id": "e", "name": "n", "location_id": "l", "metrics": ["PM25", None]}
     request = spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema)
     assert prepare_device_changes(request, spark.createDataFrame([("l",)], "location_id string")).first()._reason == "invalid metric"
+
+
+def test_published_sync_changes_nothing_when_repeated(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "odd")
+    first, second = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "second")
+    jobs.publish_registry_sync(spark, folder, first)
+    spark.read.parquet(f"{folder}/registry_feed.parquet").write.parquet(f"{first}/registry_feed.parquet")
+    jobs.publish_registry_sync(spark, first, second)
+    for name in ("sensors", "stations", "sensor_metadata"):
+        a, b = (spark.read.parquet(f"{root}/{name}.parquet") for root in (first, second))
+        assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
