@@ -7,7 +7,6 @@ import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import checkpoint_root, ship_python_code
-from .text import map_arrow, sliced, texts
+from .text import map_arrow, sliced, texts, worker_state
 
 CACHED_WORDS = 400_000
 ALPHABET = string.ascii_lowercase
@@ -69,10 +68,12 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def encoder(tokenizer: str) -> Encoder:
     """One encoder for all tasks that a Python worker runs in turn, so that they share its words."""
-    return Encoder(tokenizer)
+    kept = worker_state()
+    if kept.get("tokenizer") != tokenizer:
+        kept.update(tokenizer=tokenizer, encoder=Encoder(tokenizer))
+    return kept["encoder"]
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,16 @@ def map_arrow(
     return rows.mapInArrow(run, schema)
 
 
+def worker_state() -> dict:
+    """A dictionary that lasts as long as the Python worker, which runs many tasks in turn.
+
+    Each task receives this package's functions by value, with fresh module globals, so
+    what tasks share must hang on something the worker keeps: its table of modules.
+    """
+    name = "sensorflow_worker_state"
+    return vars(sys.modules.setdefault(name, ModuleType(name)))
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices whose texts hold about ``most`` bytes.
 
