@@ -116,3 +116,24 @@ def alert_records(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "anomaly_score",
         *[c for c in ("seq",) if c in valid.columns],
     )
+
+
+_ENRICHED = ("anomaly_score", "alert_level", "quality_status", "processed_at", "processing_latency_ms")
+
+
+def backfill_enrichment(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Score and classify stored rows that predate the enrichment columns; ``backfilled`` marks them.
+
+    Such a row has none of the five columns. When it was processed is not known, so
+    processed_at and the latency stay NULL. Other rows stay exactly as stored.
+    """
+    old = all_of([F.col(c).isNull() for c in _ENRICHED])
+    scored = (
+        stored.withColumn("backfilled", old).withColumnsRenamed({c: f"_{c}" for c in _ENRICHED[:3]})
+        .withColumn("anomaly_score", anomaly_score(rules))
+        .withColumn("quality_status", quality_status(rules))
+        .withColumn("alert_level", alert_level(rules))
+    )
+    for c in _ENRICHED[:3]:
+        scored = scored.withColumn(c, F.when(F.col("backfilled"), F.col(c)).otherwise(F.col(f"_{c}")))
+    return scored.select(*stored.columns, "backfilled")

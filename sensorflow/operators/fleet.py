@@ -149,3 +149,16 @@ def station_map(stations: DataFrame, devices: DataFrame, latest: DataFrame) -> D
         .join(pos, "location_id").join(health, "location_id")
         .select("location_id", "name", "place", "x", "y", "device_count", "worst_level")
     )
+
+
+def station_latest_rollup(stations: DataFrame, devices: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per station, mean and peak AQI over the latest readings of its registered devices."""
+    placed = devices.select("device_id", "location_id").distinct()
+    rolled = placed.join(latest.select("device_id", "aqi", "ts"), "device_id").groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("reporting_devices"), F.avg(F.col("aqi").cast("double")).alias("mean_aqi"),
+        F.max("aqi").alias("peak_aqi"), F.max("ts").alias("last_ts"),
+    )
+    return stations.select("location_id", "name", "latitude", "longitude").join(rolled, "location_id", "left").select(
+        "location_id", "name", "latitude", "longitude", F.coalesce("reporting_devices", F.lit(0)).alias("reporting_devices"),
+        "mean_aqi", "peak_aqi", "last_ts",
+    )

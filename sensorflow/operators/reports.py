@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import CRITICAL, NORMAL, WARNING
+from ..config import CRITICAL, DEFAULT_RULES, NORMAL, WARNING, Rules
 from ..functions.columns import epoch_ms
 from ..functions.ordered import lower_median, with_previous, with_running_max_before, with_running_sum
 from ..session import written_once
@@ -261,3 +261,47 @@ def alert_episodes(alerts: DataFrame, quiet_ms: int = 300_000) -> DataFrame:
         first.alias("_first"),
     ).select("device_id", "started_at", "ended_at", "alerts", "critical_alerts", "peak_aqi",
              F.col("_first.location_id").alias("location_id"))
+
+
+def sensor_drift_report(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Least-squares trend per day of each measure of each device, also in units of the measure's scale.
+
+    NULL, NaN and infinite values are skipped. The slope is NULL with fewer than two distinct times.
+    """
+    measures = [m for m in _MEASURES if m != "aqi"]
+    long = history.select("device_id", "ts", *measures).unpivot(["device_id", "ts"], measures, "measure", "value")
+    finite = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") < float("inf"))
+    days = F.unix_micros("ts") / F.lit(86_400_000_000)
+    scale = F.create_map(*[F.lit(v) for m in measures for v in (m, float(rules.baselines[m][1]))])
+    slope = F.when(F.col("_from") == F.col("_to"), None).when(F.col("_low") == F.col("_high"), 0.0).otherwise(F.col("_slope"))
+    return (
+        long.filter(finite).groupBy("device_id", "measure").agg(
+            F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"),
+            F.regr_slope("value", days).alias("_slope"), F.min("ts").alias("_from"), F.max("ts").alias("_to"),
+            F.min("value").alias("_low"), F.max("value").alias("_high"),
+        )
+        .withColumn("slope_per_day", slope)
+        .select("device_id", "measure", "readings", "mean_value", "slope_per_day",
+                (F.col("slope_per_day") / scale[F.col("measure")]).alias("drift_per_day"))
+    )
+
+
+def forecast_station_aqi(hourly: DataFrame, day: dt.date, weight_of_last: float = 0.15) -> DataFrame:
+    """Forecast each station's mean AQI for every hour of ``day`` from its earlier hours.
+
+    The forecast lies between the last hour's mean and the mean of all earlier readings;
+    single hours hold few readings, so the long mean steadies it. ``last_aqi`` is the
+    plain forecast to compare with. Hours without an earlier one are left out.
+    """
+    hours = Window.partitionBy("location_id").orderBy("hour_start")
+    earlier = hours.rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.sum(F.col("avg_aqi") * F.col("readings")).over(earlier) / F.sum("readings").over(earlier)
+    told = hourly.select(
+        "location_id", "hour_start", F.col("avg_aqi").alias("actual_aqi"), F.lag("avg_aqi").over(hours).alias("last_aqi"),
+        usual.alias("_usual"),
+    )
+    mixed = F.lit(weight_of_last) * F.col("last_aqi") + F.lit(1 - weight_of_last) * F.col("_usual")
+    return told.filter((F.to_date("hour_start") == F.lit(day)) & F.col("last_aqi").isNotNull()).select(
+        "location_id", "hour_start", F.greatest(F.lit(0.0), F.least(F.lit(500.0), mixed)).alias("predicted_aqi"),
+        "actual_aqi", "last_aqi",
+    )

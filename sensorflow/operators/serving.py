@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import NORMAL
 from ..functions.columns import js_round
 from ..functions.ordered import global_position, with_position
 from ..schemas import LATEST_COLUMNS
@@ -241,3 +242,50 @@ def recent_alerts(stored: DataFrame, live: DataFrame, keep: int = 5) -> DataFram
     )
     ranked = top_per_key(dedup, ["device_id"], [F.col("ts").desc()], keep)
     return ranked.select("device_id", "rank", "ts", *vals)
+
+
+_PAGE_MEASURES = ["pm25", "pm10", "co2", "temperature", "humidity", "aqi"]
+
+
+def device_page(readings: DataFrame, alerts: DataFrame, windows: DataFrame, device_id: str, day: dt.date,
+                limit: int = 60) -> DataFrame:
+    """One device on one day: its newest readings, alerts and window statistics, position 1 the newest.
+
+    The three stored tables are read for that day alone; columns a section lacks are NULL.
+    """
+    shown = device_readings(readings, limit, device_id, day).select(
+        F.lit("reading").alias("section"), F.col("rank").alias("position"), "ts", "location_id",
+        *_PAGE_MEASURES[:-1], F.col("aqi").cast("double").alias("aqi"), "anomaly_score", "alert_level",
+        F.lit(None).cast("string").alias("message"), F.lit(None).cast("bigint").alias("sample_count"),
+        F.lit(None).cast("int").alias("max_aqi"),
+    )
+    raised = device_alerts(alerts, limit, device_id, day).select(
+        F.lit("alert").alias("section"), F.col("rank").alias("position"), "ts", "location_id",
+        F.col("metric_value").alias("aqi"), "anomaly_score", "alert_level", "message",
+    )
+    averaged = device_aggregates(windows, limit, device_id, day).select(
+        F.lit("window").alias("section"), F.col("rank").alias("position"), F.col("window_start").alias("ts"), "location_id",
+        *[F.col(f"avg_{m}").alias(m) for m in _PAGE_MEASURES], "sample_count", "max_aqi",
+    )
+    return shown.unionByName(raised, allowMissingColumns=True).unionByName(averaged, allowMissingColumns=True)
+
+
+def station_page(devices: DataFrame, latest: DataFrame, readings: DataFrame, location_id: str, day: dt.date,
+                 limit: int = 100) -> DataFrame:
+    """One station on one day: all devices registered there by name, and the newest readings taken there.
+
+    A device shows its latest reading, whatever its day or station; without one its level is NORMAL.
+    """
+    by_name = Window.partitionBy("location_id").orderBy("name", "device_id")
+    here = only(devices, location_id=location_id).withColumn("position", F.row_number().over(by_name))
+    state = latest.select("device_id", "ts", *_PAGE_MEASURES, "alert_level")
+    registered = here.select("position", "device_id", F.col("name").alias("device_name"), "status").join(
+        state, "device_id", "left"
+    ).select(
+        F.lit("device").alias("section"), "position", "device_id", "device_name", "status", "ts", *_PAGE_MEASURES,
+        F.coalesce("alert_level", F.lit(NORMAL)).alias("alert_level"),
+    )
+    taken = location_readings(readings, limit, location_id, day).select(
+        F.lit("reading").alias("section"), F.col("rank").alias("position"), "device_id", "ts", *_PAGE_MEASURES, "alert_level",
+    )
+    return registered.unionByName(taken, allowMissingColumns=True)

@@ -472,6 +472,10 @@ EQUIVALENT_SQL: dict[str, str] = {
                       AS start
                   FROM (SELECT *, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS prev FROM alerts)))
         GROUP BY device_id, episode"""),
+    "station_latest_rollup": _q("""SELECT s.location_id, s.name, s.latitude, s.longitude, count(l.device_id) AS reporting_devices,
+           avg(l.aqi::DOUBLE) AS mean_aqi, max(l.aqi) AS peak_aqi, max(l.ts) AS last_ts
+        FROM stations s LEFT JOIN sensors d ON d.location_id = s.location_id LEFT JOIN latest l ON l.device_id = d.device_id
+        GROUP BY s.location_id, s.name, s.latitude, s.longitude"""),
     "remove_devices": """SELECT * FROM sensors WHERE device_id IN
            (SELECT device_id FROM sensor_changes WHERE op = 'remove')""",
     "remove_locations": """SELECT * FROM stations WHERE location_id IN

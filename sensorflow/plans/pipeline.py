@@ -15,8 +15,8 @@ from ..config import DEFAULT_RULES
 from ..operators import enrich as en
 from ..operators import readings as rd
 from ..operators import windows as wn
-from ..schemas import LATEST_COLUMNS, STORED_READING_SCHEMA
-from ..session import prepare
+from ..schemas import ALERT_SCHEMA, LATEST_COLUMNS, STORED_READING_SCHEMA
+from ..session import checkpoint_root, prepare
 from ..sources.inputs import read_input, spread
 from ..sources.messages import decode_readings as _decode
 from ..sources.messages import encode_readings as _encode
@@ -131,6 +131,12 @@ def history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return rd.history_rebuild(stored, direct_rows, stream_rows)
 
 
+def backfill_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings, those that predate the enrichment columns scored and classified."""
+    prepare(spark)
+    return en.backfill_enrichment(read_input(spark, folder, "stored_readings"))
+
+
 def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stored by-device history after upserting the freshly processed readings."""
     prepare(spark)
@@ -179,6 +185,20 @@ def publish_upserted_readings(spark: SparkSession, folder: str, store: str) -> N
     upsert_partitioned(spark, store, updates, _READING_KEYS, STORED_READING_SCHEMA, "day", _BY_DEVICE_ORDER)
 
 
+def publish_backfill(spark: SparkSession, store: str, alert_log: str) -> None:
+    """Complete a by-device store at ``store`` and add the alerts of the completed rows to ``alert_log``.
+
+    Both are kept by day and only days with such rows are rewritten. Alerts go first: a run
+    that stops midway finds the same rows again.
+    """
+    prepare(spark)
+    checkpoint_root(spark)
+    rows = en.backfill_enrichment(read_declared(spark, store, STORED_READING_SCHEMA)).filter("backfilled").checkpoint()
+    upsert_partitioned(spark, alert_log, en.alert_records(en.valid_readings(rows)), (*_READING_KEYS, "alert_type"),
+                       ALERT_SCHEMA, "day", _BY_DEVICE_ORDER)
+    upsert_partitioned(spark, store, rows, _READING_KEYS, STORED_READING_SCHEMA, "day", _BY_DEVICE_ORDER)
+
+
 def publish_history(spark: SparkSession, folder: str, dest: str) -> None:
     """Write the rebuilt by-device history by day, then the latest and by-station tables from it."""
     history = history_rebuild(spark, folder).checkpoint(eager=True)

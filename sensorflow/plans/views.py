@@ -3,6 +3,9 @@ and operational reports. Each takes ``(spark, folder)`` and returns a lazy DataF
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import fleet as fl
@@ -11,11 +14,12 @@ from ..operators import reports as rp
 from ..operators import serving as sv
 from ..operators import windows as wn
 from ..operators.enrich import valid_readings
-from ..session import prepare, written_once
+from ..session import job_folder, prepare, written_once
 from ..sources.inputs import read_input, spread
 from ..sources.messages import decode_readings
+from ..sources.store import read_declared, write_partitioned
 from ..streaming import changes as ch
-from .pipeline import decoded, enriched
+from .pipeline import decoded, enriched, hourly_station_rollup, upsert_readings
 
 
 def _inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -264,3 +268,49 @@ def unregistered_reporters(spark: SparkSession, folder: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's alerts grouped into episodes separated by quiet gaps."""
     return rp.alert_episodes(rd.alerts_by_device_day(enriched(spark, folder)))
+
+
+def station_latest_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and peak AQI of every station's devices, for a map layer."""
+    devices, stations = _inputs(spark, folder, "sensors", "stations")
+    return fl.station_latest_rollup(stations, devices, _latest(spark, folder))
+
+
+def sensor_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend of each measure of each device over its stored and fresh readings."""
+    return rp.sensor_drift_report(upsert_readings(spark, folder))
+
+
+def forecast_station_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly AQI forecasts of every station for 2026-03-04, beside what was measured."""
+    return rp.forecast_station_aqi(written_once(hourly_station_rollup(spark, folder)), dt.date(2026, 3, 4))
+
+
+# ---- pages over the stored tables -----------------------------------------------------------
+
+def _by_day(rows: DataFrame, root: str, name: str, cluster: tuple) -> DataFrame:
+    """``rows`` stored by day under ``root``, as ingest keeps them, and read back."""
+    path = os.path.join(root, name)
+    write_partitioned(rows, path, ("day",), cluster)
+    return read_declared(rows.sparkSession, path, rows.schema)
+
+
+def device_page(spark: SparkSession, folder: str, device_id: str = "65e1c4020000000000000000",
+                day: dt.date = dt.date(2026, 3, 3), limit: int = 60) -> DataFrame:
+    """Newest readings, alerts and window statistics of one device on one day, from tables stored by day."""
+    valid, root = written_once(valid_readings(enriched(spark, folder))), job_folder(spark, "device_page")
+    return sv.device_page(
+        _by_day(rd.readings_by_device_day(valid), root, "readings", ("device_id", "ts")),
+        _by_day(rd.alerts_by_device_day(valid), root, "alerts", ("device_id", "ts")),
+        _by_day(wn.rolling_stats(valid), root, "windows", ("device_id", "window_start")),
+        device_id, day, limit,
+    )
+
+
+def station_page(spark: SparkSession, folder: str, location_id: str = "65e1c4010000000000000000",
+                 day: dt.date = dt.date(2026, 3, 3), limit: int = 100) -> DataFrame:
+    """Devices registered at one station and the newest readings taken there on one day."""
+    (devices,) = _inputs(spark, folder, "sensors")
+    valid, root = written_once(valid_readings(enriched(spark, folder))), job_folder(spark, "station_page")
+    stored = _by_day(rd.readings_by_location_day(valid), root, "readings", ("location_id", "-ts", "device_id"))
+    return sv.station_page(devices, rd.latest_per_device(valid), stored, location_id, day, limit)
