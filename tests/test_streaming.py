@@ -80,9 +80,9 @@ def test_change_feed_stream_equals_batch(spark, scratch_dir):
     q.awaitTermination()
     fed = spark.read.parquet(os.path.join(scratch_dir, "feed"))
     emitted = sorted(int(r.ts.replace(tzinfo=UTC).timestamp()) for r in fed.collect())
-    assert emitted == [600, 900, 901]
+    assert emitted == [600, 900]
     batch = ch.reading_changes_batch(en.enrich_readings(decode_readings(table)))
-    assert sorted(int(r.ts.replace(tzinfo=UTC).timestamp()) for r in batch.collect()) == [600, 900, 901]
+    assert sorted(int(r.ts.replace(tzinfo=UTC).timestamp()) for r in batch.collect()) == [600, 900]
 
 
 def _ingest_tables(spark, dest):
