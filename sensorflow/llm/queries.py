@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from three quarters of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.learn(docs.where(~in_fold(4, 2)).join(labels, "doc_id"))
+    model = toxicity.learn(docs, labels.where(~in_fold(4, 2)))
     return toxicity.score(docs, *model).select(
         "doc_id", in_fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -71,20 +71,26 @@ def fit(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray],
     return (embedding @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
 
-def learn(labelled: DataFrame, sample: int = 3_000, epochs: int = 8, rate: float = 0.5) -> tuple[np.ndarray, float]:
-    """Fit on at most ``sample`` texts of each class of ``labelled`` (doc_id, text, toxic 0 or 1).
-
-    The texts are those with the smallest hash of their id. Their subword bags, not the
-    texts, meet in one task, which trains the model; its work is bounded by ``sample``. The
-    bias is then corrected for the classes' true shares among all labels. Rows with any
-    other label are left out; without both classes every text scores one half.
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 3_000, epochs: int = 8, rate: float = 0.5) -> tuple[np.ndarray, float]:
+    """Fit on at most ``sample`` of ``docs`` (doc_id, text) of each class in ``labels`` (doc_id, toxic 0 or 1).
+
+    The documents are those with the smallest hash of their id. They are chosen by id alone,
+    so that only the texts of the chosen are read for training and none is shuffled. Their
+    subword bags meet in one task, which trains the model; its work is bounded by
+    ``sample``. The bias is then corrected for the classes' true shares among all labelled
+    documents. Rows with any other label are left out, of repeated rows of a document one is
+    used, and without both classes every text scores one half.
     """
-    classes = [labelled.where(F.col("toxic") == c) for c in (0, 1)]
-    known = [c.count() for c in classes]
+    named = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
+    named = named.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi").distinct()
+    counted = dict(named.groupBy("toxic").count().collect())
+    known = [counted.get(c, 0) for c in (0, 1)]
     if not all(known):
         return np.zeros(1 << BITS, np.float32), 0.0
-    first = [c.select("doc_id", "text", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in classes]
-    rows = bags(first[0].union(first[1]).repartition(24, "doc_id")).withColumn("part", F.lit(0))
+    first = [named.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1)]
+    chosen = F.broadcast(first[0].union(first[1]))  # at most 2 * sample ids
+    found = bags(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id"))
+    rows = found.groupBy("place", "toxic").agg(F.min(F.struct("buckets", "shares")).alias("bag")).select("place", "toxic", "bag.*", F.lit(0).alias("part"))
 
     def train(table: pa.Table) -> pa.Table:
         table = table.sort_by([("place", "ascending"), ("toxic", "ascending")])

@@ -49,11 +49,13 @@ def test_toxic_misspellings_are_found_in_held_out_texts(spark):
     train = [(i, text(i % 5 == 0, ["grobnik", "zwirfel"]), int(i % 5 == 0)) for i in range(800)]
     held_out = [(i, text(i % 2, ["grobnikk", "Zwirfels", "xgrobnik"]), i % 2) for i in range(1000, 1200)]
     schema = "doc_id long, text string, toxic int"
-    model = toxicity.learn(spark.createDataFrame([*train, (9000, "kel", None), (9001, None, 0), (9002, "", 1)], schema))
+    odd = [(9000, "kel", None), (9001, None, 0), (9002, "", 1), (9003, "kel", 0), (9003, "kel mun", 0)]
+    labelled = spark.createDataFrame([*train, *odd], schema)
+    model = toxicity.learn(labelled.drop("toxic"), labelled.drop("text"))
     found = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame([*held_out, (1, None, 0), (2, "", 0)], schema), *model).collect()}
     assert np.mean([(found[i] >= 0.3) == toxic for i, _, toxic in held_out]) > 0.95
     assert found[1] == found[2] and 0 <= found[1] <= 1
-    one_class = toxicity.learn(spark.createDataFrame(train, schema).where("toxic = 0"))
+    one_class = toxicity.learn(labelled, labelled.where("toxic = 0"))
     assert {r.score for r in toxicity.score(spark.createDataFrame(held_out, schema), *one_class).collect()} == {0.5}
 
 
