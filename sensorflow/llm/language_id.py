@@ -13,6 +13,7 @@ from .ngrams import BLANK, has_letters, hashed, spelled
 from .text import map_arrow, sliced, texts
 
 GRAM, BITS = 3, 16
+SLICE = 1 << 20  # bytes of text at a time: their trigrams' arrays take many times as much
 UNKNOWN = "und"
 
 
@@ -20,7 +21,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     """lang, bucket, n: how often each hashed trigram occurs in the texts of each language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, most=SLICE):
             langs, of = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             spelling, start = spelled(batch.column("text"))
             bucket, place = hashed(spelling, GRAM, BITS)
@@ -116,7 +117,7 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray, penalty: floa
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, most=SLICE):
             found, score = main_languages(batch, langs, model, penalty)
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
@@ -130,7 +131,7 @@ def accepted(docs: DataFrame, langs: list[str], model: np.ndarray, share: float
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, most=SLICE):
             found, score = main_languages(batch, langs, model, penalty)
             yield batch.filter(pa.array((found != UNKNOWN) & (score >= share)))
 
