@@ -1,8 +1,7 @@
 """Find passages that repeat, exactly or nearly, across documents, and cut the copies.
 
-A min-hash of word shingles gives every passage a signature. Passages that share one and
-overlap around the same shingle form a compact window, so a text needs only a few windows
-instead of all its passages.
+A min-hash of word shingles gives every passage a signature.
+Only places whose signature several documents have are compared, by the shingles around them.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from .text import hashes, map_arrow, mixed, sliced, texts, words
 
 SHINGLE = 5
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-FIELDS = "key long, doc_id long, place long, around binary, stop long, other long"
-NAMES = [field.split()[0] for field in FIELDS.split(", ")]
+PAIRS_AT_ONCE = 256
 
 
 def compact_windows(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,18 +58,14 @@ def compact_windows(values: np.ndarray, start: np.ndarray, size: np.ndarray, wid
     return place, np.array(low, np.int64), np.array(high, np.int64)
 
 
-def packed(around: np.ndarray) -> list[bytes]:
-    """Two 4-bit values to a byte."""
-    return [row.tobytes() for row in around[:, ::2] << 4 | np.pad(around[:, 1::2], ((0, 0), (0, 1)))]
+def signatures(shingle: np.ndarray, start: np.ndarray, size: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places and keys of two min-hashes of all passages of ``width`` shingles."""
+    at = [compact_windows(mixed(shingle, 100 + number), start, size, width)[0] for number in (1, 2)]
+    return np.concatenate(at), np.concatenate([mixed(shingle[places], number) for number, places in enumerate(at, 1)])
 
 
-def unpacked(around: list[bytes], width: int) -> np.ndarray:
-    both = np.frombuffer(b"".join(around), np.uint8).reshape(len(around), width)
-    return np.stack([both >> 4, both & 15], axis=2).reshape(len(around), -1)[:, : 2 * width - 1]
-
-
-def overlaps(mine: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Verify pairs of surroundings: which hold a common passage, and its first and last shingle.
+def overlaps(mine: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Verify pairs of surroundings: which hold a common passage, and its first and last shingle in both.
 
     Two passages of w shingles with c in common have the Jaccard similarity c / (2w - c). A
     shingle may lie one place off, as after an inserted word.
@@ -84,52 +78,66 @@ def overlaps(mine: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[n
     place = np.arange(same.shape[1])
     first, last = enough.argmax(axis=1), width - 1 - enough[:, ::-1].argmax(axis=1) + width - 1
     held = (mine == theirs) & (mine > 0) & (place >= first[:, None]) & (place <= last[:, None])
-    firm = held[:, :-2] & held[:, 1:-1] & held[:, 2:]  # single shingles may agree by chance
-    return enough.any(axis=1) & firm.any(axis=1), firm.argmax(axis=1), same.shape[1] - 1 - firm[:, ::-1].argmax(axis=1)
+    first, last = held.argmax(axis=1), same.shape[1] - 1 - held[:, ::-1].argmax(axis=1)
+    return enough.any(axis=1), np.stack([first, last, first, last], axis=1)
 
 
-def matched(key: np.ndarray, doc: np.ndarray, place: np.ndarray, around: np.ndarray, similarity: float) -> tuple[np.ndarray, dict]:
-    """Compare each row with the first of its key; rows are sorted by key, doc and place.
+def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find each row's passages in earlier documents; rows are sorted by key and doc.
 
-    Returns which rows hold a copy of that first row's passage, and the passages found: those
-    of the copies, and one for each first row that has any.
+    Returns the rows, the earlier rows that hold their passage, and its places in both. A row
+    is compared with the first one of its key, then with the earlier holders of its rarest
+    shingle, and so on, until too few shingles are left for a passage. Once it has a match,
+    only holders of the shingles next to the passage can make that longer.
     """
+    width = (around.shape[1] + 1) // 2
+    need = 2 * similarity / (1 + similarity) * width - 1e-9
     new = np.concatenate(([True], key[1:] != key[:-1]))
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
-    pair = np.flatnonzero(doc != doc[head])
-    good, first, last = overlaps(around[pair], around[head[pair]], similarity)
-    pair, first, last = pair[good], first[good], last[good]
-    copied, origin = np.zeros(len(key), bool), head[pair]
-    copied[pair] = True
-    runs = np.flatnonzero(np.diff(origin, prepend=-1))
-    middle = around.shape[1] // 2
-    heads = origin[runs]
-    begin = np.concatenate([place[pair] + first, place[heads] + (np.minimum.reduceat(first, runs) if len(runs) else runs)]) - middle
-    end = np.concatenate([place[pair] + last, place[heads] + (np.maximum.reduceat(last, runs) if len(runs) else runs)]) - middle
-    return copied, {
-        "doc_id": np.concatenate([doc[pair], doc[heads]]),
-        "place": np.maximum(begin, 0),
-        "stop": end + SHINGLE,
-        "other": np.concatenate([doc[origin], doc[heads]]),
-    }
-
-
-def table_of(found: dict, key: np.ndarray, around: list[bytes] | None) -> pa.RecordBatch:
-    n = len(key)
-    columns = {"key": key, "around": around, "stop": None, "other": None} | found
-    kinds = [pa.binary() if name == "around" else pa.int64() for name in NAMES]
-    return pa.record_batch([pa.nulls(n, k) if columns[c] is None else pa.array(columns[c], k) for c, k in zip(NAMES, kinds)], NAMES)
-
-
-def candidates(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Signatures of all compact windows, each with 4-bit hashes of the shingles around it.
-
-    One min-hash is combined with the shingles that follow, and again with those before: an
-    exact copy agrees on one of the two sides at least, and a signature made of a widespread
-    phrase does not gather unrelated passages. A second min-hash stands alone, for copies
-    with changes on both sides. Copies within a slice of documents are settled on the spot,
-    so a passage that many documents share leaves each slice once.
+    row, column = np.nonzero(around)
+    value = head[row].astype(np.uint64) << np.uint64(32) | around[row, column]
+    order = np.argsort(value, kind="stable")
+    value, holder, column = value[order], row[order], column[order]
+    new = np.concatenate(([True], value[1:] != value[:-1]))
+    own = new | np.concatenate(([True], doc[holder[1:]] != doc[holder[:-1]]))
+    begin = np.flatnonzero(new)[np.cumsum(new) - 1]
+    upcoming, left = np.zeros((2, len(key), around.shape[1] + 2), np.int32)  # a column more on each side
+    upcoming[holder, column + 1] = begin
+    left[holder, column + 1] = np.flatnonzero(own)[np.cumsum(own) - 1] - begin
+    first, last = np.full(len(key), width), np.full(len(key), width)
+    matched = np.zeros(len(key), bool)
+    rows = np.flatnonzero((left > 0).sum(axis=1) >= need)
+    other, found = head[rows], []
+    while len(rows):
+        good, spans = overlaps(around[rows], around[other], similarity)
+        hit = rows[good]
+        found.append((hit, other[good], spans[good]))
+        first[hit], last[hit] = np.minimum(first[hit], spans[good, 0] + 1), np.maximum(last[hit], spans[good, 1] + 1)
+        matched[hit] = True
+        waiting = left[rows]
+        beside = np.zeros(waiting.shape, bool)
+        each = np.arange(len(rows))
+        beside[each, first[rows] - 1] = beside[each, last[rows] + 1] = True
+        usable = (waiting > 0) & (beside | ~matched[rows, None])
+        more = usable.any(axis=1) & ((waiting > 0).sum(axis=1) >= need)
+        rows = rows[more]
+        rarest = np.where(usable[more], waiting[more], np.iinfo(np.int32).max).argmin(axis=1)
+        other = holder[upcoming[rows, rarest]]
+        upcoming[rows, rarest] += 1
+        left[rows, rarest] -= 1
+    if not found:
+        return rows, rows, np.zeros((0, 4), np.int64)
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def signed(docs: DataFrame, width: int, similarity: float, around: bool) -> DataFrame:
+    """Signatures of ``docs``: key and doc_id, each pair once for a slice of documents.
+
+    With ``around``, only those listed in the column ``keys`` are returned, each with its
+    place and the 32-bit hashes of the shingles that a passage around it can have.
     """
+    fields = "key long, doc_id long" + (", place long, around binary" if around else "")
+    names = [field.split()[0] for field in fields.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -147,27 +155,45 @@ def candidates(docs: DataFrame, width: int, similarity: float) -> DataFrame:
             del found
             size = np.array([len(s) for s in shingles])
             start, shingle = np.cumsum(size) - size, np.concatenate(shingles)
-            small = (shingle % np.uint64(15)).astype(np.uint8) + 1
-            sides = np.arange(1 - width, width)
-            for number in (1, 2):
-                at, low, high = compact_windows(mixed(shingle, 100 + number), start, size, width)
-                spread = at[:, None] + sides
-                around = np.where((spread >= low[:, None]) & (spread <= high[:, None]), small[np.clip(spread, 0, len(small) - 1)], 0).astype(np.uint8)
-                doc = np.searchsorted(start, at, "right") - 1
-                plain = mixed(shingle[at], number)
-                half = width // 2
-                views = [around[:, width - 1 : width + half], around[:, width - 1 - half : width]] if number == 1 else [None]
-                for side, view in enumerate(views):
-                    key = plain if view is None else mixed(plain ^ hashes([row.tobytes() for row in view]), 10 + side)
-                    order = np.lexsort((at, ids[doc], key))
-                    rows = (key[order].view(np.int64), ids[doc[order]], (at - start[doc])[order], around[order])
-                    copied, passages = matched(*rows, similarity)
-                    key, owner, place, near = (x[~copied] for x in rows)
-                    yield table_of({"doc_id": owner, "place": place}, key, packed(near))
-                    if len(passages["doc_id"]):
-                        yield table_of(passages, mixed(passages["doc_id"].astype(np.uint64)).view(np.int64), None)
-
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), run, FIELDS)
+            at, key = signatures(shingle, start, size, width, similarity)
+            doc, key = np.searchsorted(start, at, "right") - 1, key.view(np.int64)
+            if not around:
+                order = np.lexsort((ids[doc], key))
+                key, owner = key[order], ids[doc[order]]
+                new = np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))
+                yield pa.record_batch([pa.array(key[new]), pa.array(owner[new])], names)
+                continue
+            kept = np.isin(key, batch.column("keys").flatten().to_numpy())
+            at, key, doc = at[kept], key[kept], doc[kept]
+            small = (shingle >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+            for part in range(0, len(at), 10_000):
+                places, owner = at[part : part + 10_000], doc[part : part + 10_000]
+                spread = places[:, None] + np.arange(1 - width, width)
+                inside = (spread >= start[owner, None]) & (spread < (start + size)[owner, None])
+                near = np.where(inside, small[np.clip(spread, 0, len(small) - 1)], np.uint32(0))
+                columns = [key[part : part + 10_000], ids[owner], places - start[owner], [r.tobytes() for r in near]]
+                yield pa.record_batch([pa.array(c, pa.binary() if n == "around" else pa.int64()) for c, n in zip(columns, names)], names)
+
+    return map_arrow(docs, run, fields)
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches sorted by key so that no key is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        if held and held[-1].column("key")[-1].as_py() != key[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        cut = int(np.searchsorted(key, key[-1]))
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -180,37 +206,50 @@ def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> D
 
     Shorter texts, null texts and rows without a doc_id have no passages; repeats within one
     document, and repeated rows of one doc_id, do not count. An empty table gives none.
+
+    The places that share one signature are compared in one task, which holds them in memory.
     """
     width = min_words - SHINGLE + 1
+    fields = "doc_id long, start long, stop long, other long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = None
-        for batch in batches:
-            settled = batch.column("stop").is_valid()
-            yield batch.filter(settled)
-            rows = batch.filter(pc.invert(settled))
-            if not rows.num_rows:
-                continue
-            if head is not None:  # the first row of a key stands for it in later batches too
-                rows = pa.Table.from_batches([head, rows]).combine_chunks().to_batches()[0]
-            key, doc, place = (rows.column(c).to_numpy() for c in ("key", "doc_id", "place"))
-            _, passages = matched(key, doc, place, unpacked(rows.column("around").to_pylist(), width), similarity)
-            yield table_of(passages, np.zeros(len(passages["doc_id"]), np.int64), None)
-            head = rows.slice(int(np.searchsorted(key, key[-1])), 1)
-
-    keyed = candidates(docs, width, similarity).repartition("key").sortWithinPartitions("key", "doc_id", "place")
-    found = map_arrow(keyed, run, FIELDS).select(
-        "doc_id", F.col("place").alias("start"), "stop", F.when(F.col("other") != F.col("doc_id"), F.col("other")).alias("copy_of")
+        for table in whole_keys(batches):
+            key, doc, place = (table.column(c).to_numpy() for c in ("key", "doc_id", "place"))
+            around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint32).reshape(len(key), -1)
+            row, origin, spans = copies(key, doc, around, similarity)
+            both = np.concatenate([row, origin])
+            begin, end = np.concatenate([spans[:, :2], spans[:, 2:]]).T + place[both] - (width - 1)
+            columns = [doc[both], begin, end + SHINGLE, np.tile(doc[origin], 2)]
+            names = ["doc_id", "start", "stop", "other"]
+            yield from pa.table(columns, names).group_by(names).aggregate([]).select(names).to_batches()
+
+    plain = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    every = Window.partitionBy("key")
+    shared = (
+        signed(plain, width, similarity, around=False)
+        .withColumn("several", F.min("doc_id").over(every) != F.max("doc_id").over(every))
+        .where("several")
+        .groupBy(F.col("doc_id").alias("_doc"))
+        .agg(F.collect_set("key").alias("keys"))
     )
+    listed = plain.join(shared, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "keys")
+    keyed = signed(listed, width, similarity, around=True).repartition("key").sortWithinPartitions("key", "doc_id", "place")
+    found = map_arrow(keyed, run, fields).select("doc_id", "start", "stop", F.when(F.col("other") != F.col("doc_id"), F.col("other")).alias("copy_of"))
     order = Window.partitionBy("doc_id", F.col("copy_of").isNull()).orderBy("start", "stop")
     before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    merged = (
         found.withColumn("opens", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
         .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", F.col("copy_of").isNull().alias("original"), "passage")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("copy_of").alias("copy_of"))
         .select("doc_id", "start", "stop", "copy_of")
     )
+    earlier = Window.partitionBy("doc_id").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    return (  # what is a copy as a whole is no document's first, though later ones were matched with it
+        merged.withColumn("copied", F.max(F.when(F.col("copy_of").isNotNull(), F.col("stop"))).over(earlier))
+        .where("copy_of is not null or copied is null or copied < stop")
+        .drop("copied")
+    )
 
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -78,3 +78,27 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert passages.repeated(empty).count() == 0
     assert passages.without_copies(empty, passages.repeated(empty)).count() == 0
+
+
+def covered(found: list, doc: int) -> set[int]:
+    return set().union(*(range(r.start, r.stop) for r in found if r.doc_id == doc))
+
+
+def invented(random: np.random.Generator, n: int) -> list[str]:
+    return ["".join(random.choice(list("abcdefghij"), 6)) for _ in range(n)]
+
+
+def test_a_first_holder_of_a_part_hides_no_passage(spark):
+    random = np.random.default_rng(11)
+    rows, copies = [], {}
+    for i in range(40):
+        passage = invented(random, 50)
+        rows.append((10 * i, " ".join([*invented(random, 30), *passage[:40], *invented(random, 30)])))
+        for doc in range(10 * i + 1, 10 * i + 5):
+            rows.append((doc, " ".join([*invented(random, 30), *passage, *invented(random, 30)])))
+            copies[doc] = 10 * i + 1
+    found = passages.repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(copies)
+    for doc, first in copies.items():
+        assert covered(found, doc) == set(range(30, 80))
+        assert {r.copy_of for r in found if r.doc_id == doc} == {None if doc == first else first}
