@@ -1,11 +1,12 @@
 """Find passages that repeat, exactly or nearly, across documents, and cut the copies.
 
-A min-hash of word shingles gives every passage a signature.
+Similar passages share a run of words; the smallest hash in every such run is a signature.
 Only places whose signature several documents have are compared, by the shingles around them.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -22,15 +23,11 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 PAIRS_AT_ONCE = 256
 
 
-def compact_windows(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All compact windows of at least ``width`` values: place of the minimum, first and last place.
+def minima(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
+    """Places of the smallest value, the leftmost of equals, of every range of ``width`` values.
 
     ``values`` holds several documents one after another, given by ``start`` and ``size`` (at
-    least ``width`` each). A window is the widest range around a value in which it is the
-    smallest, the leftmost of equals. A window is wide enough if its value is the smallest of
-    some range of exactly ``width``, so the sliding minimum finds them all. The nearest
-    smaller values on both sides have wider windows yet; a stack over the found places
-    therefore builds the Cartesian tree that yields the ranges.
+    least ``width`` each).
     """
     bits = max(1, int(len(values)).bit_length())
     mask = np.uint64((1 << bits) - 1)
@@ -43,25 +40,34 @@ def compact_windows(values: np.ndarray, start: np.ndarray, size: np.ndarray, wid
         least = np.minimum(least[: len(values) - width + 1], least[width - reach :])
     inside = size - width + 1
     ranges = np.repeat(start - (np.cumsum(inside) - inside), inside) + np.arange(inside.sum())
-    place = np.unique((least[ranges] & mask).astype(np.int64))
-    doc = np.searchsorted(start, place, "right") - 1
-    low, high = start[doc].tolist(), (start + size - 1)[doc].tolist()
-    stack: list[tuple[int, int, int]] = []
-    for i, (at, value) in enumerate(zip(place.tolist(), ranked[place].tolist())):
-        if stack and stack[0][1] < low[i]:
-            stack.clear()
-        while stack and stack[-1][0] > value:
-            high[stack.pop()[2]] = at - 1
-        if stack:
-            low[i] = stack[-1][1] + 1
-        stack.append((value, at, i))
-    return place, np.array(low, np.int64), np.array(high, np.int64)
+    return np.unique((least[ranges] & mask).astype(np.int64))
+
+
+def common_run(width: int, similarity: float) -> int:
+    """Shingles in a row that two similar passages of ``width`` or more share at least.
+
+    With c shingles in common, the two have up to c (1 / similarity - 1) others. A break
+    between common runs costs four shingles or more on either side, which bounds the breaks.
+    """
+    least = math.ceil(2 * similarity / (1 + similarity) * width - 1e-9)
+    runs = (math.ceil(c / (math.floor(c * (1 / similarity - 1) / (2 * SHINGLE - 2) + 1e-9) + 1)) for c in range(least, 20 * width))
+    return max(1, min(runs))
 
 
 def signatures(shingle: np.ndarray, start: np.ndarray, size: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of two min-hashes of all passages of ``width`` shingles."""
-    at = [compact_windows(mixed(shingle, 100 + number), start, size, width)[0] for number in (1, 2)]
-    return np.concatenate(at), np.concatenate([mixed(shingle[places], number) for number, places in enumerate(at, 1)])
+    """Places and keys such that any two similar passages have one in common.
+
+    A key joins a third of the shingles of a common run, so that short phrases rarely have
+    one; each run holds the smallest key of some range inside it.
+    """
+    run = common_run(width, similarity)
+    joined = max(1, run // 3)
+    n = len(shingle) - joined + 1
+    value = np.zeros(n, np.uint64)
+    for j in range(joined):
+        value = mixed(value + shingle[j : n + j], j + 1)
+    at = minima(value, start, size - joined + 1, run - joined + 1)
+    return at, value[at]
 
 
 def overlaps(mine: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:

@@ -8,23 +8,19 @@ import pytest
 from sensorflow.llm import passages
 
 
-def test_compact_windows_equal_their_definition():
+def test_minima_equal_their_definition():
     random = np.random.default_rng(0)
     size = np.array([9, 30, 12, 70])
     start = np.cumsum(size) - size
     values = random.integers(0, 1 << 62, size.sum()).astype(np.uint64)
     for width in (1, 2, 5, 9):
-        expected = set()
-        for a, n in zip(start, size):
-            for m in range(a, a + n):
-                low, high = m, m
-                while low > a and values[low - 1] > values[m]:
-                    low -= 1
-                while high < a + n - 1 and values[high + 1] > values[m]:
-                    high += 1
-                if high - low + 1 >= width:
-                    expected.add((m, low, high))
-        assert set(zip(*(x.tolist() for x in passages.compact_windows(values, start, size, width)))) == expected
+        expected = {i + int(values[i : i + width].argmin()) for a, n in zip(start, size) for i in range(a, a + n - width + 1)}
+        assert passages.minima(values, start, size, width).tolist() == sorted(expected)
+
+
+def test_similar_passages_share_a_run():
+    assert passages.common_run(46, 0.8) == 21
+    assert passages.common_run(46, 1.0) == 46
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +98,20 @@ def test_a_first_holder_of_a_part_hides_no_passage(spark):
     for doc, first in copies.items():
         assert covered(found, doc) == set(range(30, 80))
         assert {r.copy_of for r in found if r.doc_id == doc} == {None if doc == first else first}
+
+
+def near_copies(spark, change) -> tuple[int, int]:
+    """How many changed copies of 50 to 100 words are found in other surroundings, and how many there are."""
+    random = np.random.default_rng(12)
+    rows = []
+    for i in range(600):
+        passage = invented(random, 50 + i % 51)
+        for doc, words in ((2 * i, passage), (2 * i + 1, change(passage))):
+            rows.append((doc, " ".join([*invented(random, 50), *words, *invented(random, 50)])))
+    found = passages.repeated(spark.createDataFrame(rows, "doc_id long, text string")).where("copy_of = doc_id - 1")
+    return found.select("doc_id").distinct().count(), 600
+
+
+def test_every_copy_with_a_changed_word_is_found(spark):
+    found, planted = near_copies(spark, lambda words: [*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]])
+    assert found == planted
