@@ -73,19 +73,33 @@ def signatures(shingle: np.ndarray, start: np.ndarray, size: np.ndarray, width:
 def overlaps(mine: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Verify pairs of surroundings: which hold a common passage, and its first and last shingle in both.
 
-    Two passages of w shingles with c in common have the Jaccard similarity c / (2w - c). A
-    shingle may lie one place off, as after an inserted word.
+    All passages around the middle of ``mine`` are tried, each against the part of ``theirs``
+    that its shingles span, by the Jaccard similarity of the two; places do not matter.
     """
     width = (mine.shape[1] + 1) // 2
-    wide = np.pad(theirs, ((0, 0), (1, 1)))
-    same = (mine > 0) & ((mine == theirs) | (mine == wide[:, :-2]) | (mine == wide[:, 2:]))
-    total = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
-    enough = total[:, width:] - total[:, :-width] >= 2 * similarity / (1 + similarity) * width - 1e-9
-    place = np.arange(same.shape[1])
-    first, last = enough.argmax(axis=1), width - 1 - enough[:, ::-1].argmax(axis=1) + width - 1
-    held = (mine == theirs) & (mine > 0) & (place >= first[:, None]) & (place <= last[:, None])
-    first, last = held.argmax(axis=1), same.shape[1] - 1 - held[:, ::-1].argmax(axis=1)
-    return enough.any(axis=1), np.stack([first, last, first, last], axis=1)
+    middle, place = width - 1, np.arange(mine.shape[1], dtype=np.int16)
+    size = place[middle:] - place[:width, None] + 1
+    good, spans = np.zeros(len(mine), bool), np.zeros((len(mine), 4), np.int64)
+    for at in range(0, len(mine), PAIRS_AT_ONCE):
+        a, b = mine[at : at + PAIRS_AT_ONCE], theirs[at : at + PAIRS_AT_ONCE]
+        same = (a[:, :, None] == b[:, None, :]) & (a > 0)[:, :, None]
+        held = same.any(axis=2)
+        where = np.where(same[:, place, place], place, same.argmax(axis=2).astype(np.int16))
+        low, high = np.where(held, where, np.int16(2 * width)), np.where(held, where, np.int16(-1))
+        reach = [(f.accumulate(x[:, middle::-1], axis=1)[:, ::-1], f.accumulate(x[:, middle:], axis=1)) for f, x in ((np.minimum, low), (np.maximum, high))]
+        (low_left, low_right), (high_left, high_right) = reach
+        span = np.maximum(high_left[:, :, None], high_right[:, None, :]) - np.minimum(low_left[:, :, None], low_right[:, None, :]) + 1
+        total = np.cumsum(np.pad(held, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        common = np.minimum(total[:, None, width:] - total[:, :width, None], span)
+        enough = (1 + similarity) * common >= similarity * (size + np.maximum(span, width)) - 1e-6
+        enough &= (size >= width) & (a[:, :width, None] > 0) & (a[:, None, middle:] > 0)
+        left, right = enough.any(axis=2), enough.any(axis=1)
+        inside = held & (place >= left.argmax(axis=1)[:, None]) & (place <= 2 * middle - right[:, ::-1].argmax(axis=1)[:, None])
+        part = slice(at, at + len(a))
+        good[part] = left.any(axis=1)
+        spans[part, 0], spans[part, 1] = inside.argmax(axis=1), 2 * middle - inside[:, ::-1].argmax(axis=1)
+        spans[part, 2], spans[part, 3] = np.where(inside, low, 2 * width).min(axis=1), np.where(inside, high, -1).max(axis=1)
+    return good, spans
 
 
 def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -115,3 +115,8 @@ def near_copies(spark, change) -> tuple[int, int]:
 def test_every_copy_with_a_changed_word_is_found(spark):
     found, planted = near_copies(spark, lambda words: [*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]])
     assert found == planted
+
+
+def test_every_copy_with_two_inserted_words_is_found(spark):
+    found, planted = near_copies(spark, lambda words: [*words[: len(words) // 2], "two", "more", *words[len(words) // 2 :]])
+    assert found == planted
