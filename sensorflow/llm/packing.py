@@ -77,32 +77,49 @@ def encoder(tokenizer: str) -> Encoder:
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
-    """Every whole text as token pieces: doc_id, piece (from 0), start, length, ids_crc32.
+    """Every whole text as token pieces: doc_id, piece (from 0), start, length, ids.
 
     ``tokenizer`` is the JSON definition of a tokenizer that ignores white space. A text's
     ids are followed by the id ``end``; only what is longer than ``length`` is cut, and only
     its last piece may be shorter. Null and empty texts become one piece with ``end`` alone.
-    ``ids_crc32`` is taken over the ids as little-endian unsigned 32-bit numbers.
     """
     finish = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in sliced(batches):
-            rows = []
+            rows, parts = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 ids = encode(text) + finish
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    rows.append((doc, piece, at // 4, len(part) // 4))
+                    parts.append(part)
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
             columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+            ends = np.cumsum([0, *(len(part) // 4 for part in parts)], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id long, piece int, start long, length long, ids array<int>"
     return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
+def with_checksums(parts: DataFrame) -> DataFrame:
+    """``parts`` with ids_crc32, the CRC-32 of the ids as little-endian 32-bit numbers, in place of ids."""
+    names = [name if name != "ids" else "ids_crc32" for name in parts.columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            numbers, ends = ids.values.to_numpy(zero_copy_only=False).astype("<i4"), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(numbers[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield pa.record_batch([sums if n == "ids_crc32" else batch.column(n) for n in names], names)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" if f.name != "ids" else "ids_crc32 long" for f in parts.schema.fields)
+    return map_arrow(parts, run, schema)
+
+
 def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
     """Bins of positions in ``lengths`` whose sums stay within ``room``.
 
@@ -181,8 +198,11 @@ def pack(parts: DataFrame, room: int = 2048, group_rows: int = 100_000) -> DataF
 def packed(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
     """Tokenize ``docs`` and pack them: see :func:`pieces` and :func:`pack`.
 
-    The pieces (their places and lengths, not their ids) are checkpointed to shared storage
-    between the two steps, so that texts are tokenized once.
+    Returns the pieces with their ids, sequence_id and offset: a sequence is the ids of its
+    pieces by offset. The pieces are checkpointed to shared storage between the two steps, so
+    that texts are tokenized once; packing itself reads their lengths only.
     """
     checkpoint_root(docs.sparkSession)
-    return pack(pieces(docs, tokenizer, length, end).checkpoint(), length)
+    parts = pieces(docs, tokenizer, length, end).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    places = pack(parts.drop("ids"), length).select("_row", "sequence_id", "offset")
+    return parts.join(places, "_row").drop("_row")

@@ -89,5 +89,5 @@ def word_tokenizer() -> str:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's token pieces, packed into sequences of 2048."""
-    return packing.packed(table(spark, folder, "documents"), word_tokenizer(), length=2048, end=0)
+    """Every document's token pieces, packed into sequences of 2048, with checksums of their ids."""
+    return packing.with_checksums(packing.packed(table(spark, folder, "documents"), word_tokenizer(), length=2048, end=0))

@@ -26,7 +26,9 @@ def test_round_trip(spark, tokenizer):
     texts |= {500: None, 501: "", 502: "x" * 5000, 503: " \n", 504: "ab " * 42 + "a"}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, piece int")
     sequences, pieces = defaultdict(list), defaultdict(list)
-    for r in packing.packed(docs, tokenizer.to_str(), length=128).collect():
+    packed = packing.packed(docs, tokenizer.to_str(), length=128)
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
+    for r in packed.collect():
         sequences[r.sequence_id].append(r)
         pieces[r.doc_id].append(r)
     for i, text in texts.items():
@@ -35,7 +37,7 @@ def test_round_trip(spark, tokenizer):
         assert [(r.piece, r.start) for r in own] == [(k, k * 128) for k in range(-(-len(ids) // 128))]
         for r in own:
             part = ids[r.start : r.start + 128]
-            assert (r.length, r.ids_crc32) == (len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+            assert (r.length, r.ids, sums[i, r.piece]) == (len(part), part, zlib.crc32(np.array(part, "<u4").tobytes()))
     for inside in sequences.values():
         end = 0
         for r in sorted(inside, key=lambda r: r.offset):
