@@ -48,7 +48,13 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a reproducible shuffle into 24 shards of equal row counts."""
     dealt = sharding.shard(table(spark, folder, "documents"), shards=24)
     return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

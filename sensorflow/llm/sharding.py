@@ -15,23 +15,24 @@ from pyspark.sql import functions as F
 ROUNDS = 4
 
 
-def numbered(rows: DataFrame, order: list[str], groups: int = 4096) -> tuple[DataFrame, int]:
-    """Add ``row``: global numbers 0 .. n-1 without gaps; also return n.
+def numbered(rows: DataFrame, order: list[str], groups: int = 4096, ties: list[str] | None = None) -> tuple[DataFrame, int]:
+    """Add ``_row``: global numbers 0 .. n-1 without gaps; also return n.
 
     Rows are numbered inside hash groups of ``order`` and shifted by the sizes of the groups
     before. The numbers depend on the rows only, not on files or partitions. Rows that are
-    equal in ``order`` are interchangeable. Only one row per group is ranked globally.
+    equal in ``order`` follow ``ties``, and are interchangeable if equal there too. Only one
+    row per group is ranked globally.
     """
     grouped = rows.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
     sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col("_group").alias("_g"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_group").orderBy(*order)
+    inside = Window.partitionBy("_group").orderBy(*order, *(ties or []))
     total = sizes.agg(F.sum("_n")).first()[0] or 0
     # At most `groups` rows are broadcast.
     return (
         grouped.join(F.broadcast(offsets), F.col("_group") == F.col("_g"))
-        .withColumn("row", F.row_number().over(inside) - 1 + F.col("_offset"))
+        .withColumn("_row", F.row_number().over(inside) - 1 + F.col("_offset"))
         .drop("_group", "_g", "_offset"),
         total,
     )
@@ -70,20 +71,21 @@ def permuted(row: Column, n: int, seed: int) -> Column:
 def shard(docs: DataFrame, shards: int = 24, seed: int = 11) -> DataFrame:
     """Deal documents into ``shards`` shards in a seeded random order.
 
-    Returns doc_id, size (UTF-8 bytes of the text plus 8), text_crc32, shard, slot. Shard
-    sizes differ by one row at most and slots run from 0 without gaps. A null text counts
-    as no bytes; repeated rows each get a place of their own; an empty table stays empty.
+    Returns all columns of ``docs`` with shard and slot, which replace columns of these names.
+    Shard sizes differ by one row at most and slots run from 0 without gaps. Repeated rows
+    each get a place of their own; an empty table stays empty.
     """
-    thin = docs.select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+    kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
+    rest = [F.col(f"`{name}`") for name in kept if name not in ("doc_id", "text")]
+    keyed = docs.select(
+        *(F.col(f"`{name}`") for name in kept),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("_crc32"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("_size"),
+        (F.to_json(F.struct(*rest)) if rest else F.lit("")).alias("_rest"),
     )
-    rows, n = numbered(thin, ["doc_id", "text_crc32", "size"])
-    return rows.withColumn("place", permuted(F.col("row"), max(n, 1), seed)).select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        (F.col("place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("place") / shards).cast("long").alias("slot"),
+    rows, n = numbered(keyed, ["doc_id", "_crc32", "_size"], ties=["_rest"])
+    return rows.withColumn("_place", permuted(F.col("_row"), max(n, 1), seed)).select(
+        *(F.col(f"`{name}`") for name in kept),
+        (F.col("_place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("_place") / shards).cast("long").alias("slot"),
     )
