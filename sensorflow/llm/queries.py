@@ -8,7 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.inputs import table_path
-from . import code_search, language_id, language_model, mixing, packing, passages, sharding, simhash, toxicity, vantage_trees
+from . import (
+    code_search,
+    language_id,
+    language_model,
+    lexical_search,
+    mixing,
+    online_packing,
+    packing,
+    passages,
+    sharding,
+    simhash,
+    toxicity,
+    vantage_trees,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,12 +101,22 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, *model).select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
 
 
-def word_tokenizer() -> str:
-    """Definition of the lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def tokenizer(name: str) -> str:
+    """Definition of a tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), encoding="utf-8") as file:
         return file.read()
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces, packed into sequences of 2048, with checksums of their ids."""
-    return packing.with_checksums(packing.packed(table(spark, folder, "documents"), word_tokenizer(), length=2048, end=0))
+    return packing.with_checksums(packing.packed(table(spark, folder, "documents"), tokenizer("word_bpe_49k"), length=2048, end=0))
+
+
+def online_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces, packed as they come into sequences of 1024, with checksums of their ids."""
+    return online_packing.pack_online(table(spark, folder, "documents"), tokenizer("byte_bpe_50k"), length=1024, end=0).drop("ids")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
