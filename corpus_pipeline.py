@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import language_id, mixing, packing, passages, simhash
-from sensorflow.llm.queries import table, word_tokenizer
+from sensorflow.llm.queries import table, tokenizer
 from sensorflow.session import job_folder
 
 
@@ -51,7 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the token pieces of all documents into sequences of 2048."""
-    return packing.packed(docs, word_tokenizer(), length=2048, end=0)
+    return packing.packed(docs, tokenizer("word_bpe_49k"), length=2048, end=0)
 
 
 STAGES = [
