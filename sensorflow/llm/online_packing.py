@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import map_arrow, sliced, worker_state
+from .text import id_kind, map_arrow, sliced, worker_state
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_TOKENS = 1 << 20
@@ -135,9 +135,9 @@ def pack_online(docs: DataFrame, definition: str, length: int = 1024, end: int =
 
     ``definition`` is the JSON definition of a byte-level tokenizer. Every text's ids are
     followed by the id ``end``; null and empty texts consist of it alone. Returns a row per
-    piece: doc_id, start (ids of its document before it), length, ids, ids_crc32 (of the ids
-    as little-endian 32-bit numbers), doc_tokens, sequence_id and offset. Pieces of a sequence
-    follow each other by offset without gaps.
+    piece: doc_id, start (ids of its document before it), length, ids (little-endian numbers of
+    16 bits, or of 32 if an id needs them), ids_crc32 (of the ids as 32-bit numbers), doc_tokens,
+    sequence_id and offset. Pieces of a sequence follow each other by offset without gaps.
 
     Each partition fills windows of its own while it reads, so nothing is shuffled, and holds
     no more than a bounded number of them. What is left at its end is cut into full sequences
@@ -145,7 +145,7 @@ def pack_online(docs: DataFrame, definition: str, length: int = 1024, end: int =
     packed each time, and an empty table gives no rows.
     """
     names = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    schema = "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
     def table(windows: list[list[Piece]], first: int) -> pa.RecordBatch:
         rows = [(number, piece) for number, window in enumerate(windows, first) for piece in window]
@@ -154,13 +154,12 @@ def pack_online(docs: DataFrame, definition: str, length: int = 1024, end: int =
         place = np.cumsum(sizes) - sizes
         opens = np.concatenate(([True], sequence[1:] != sequence[:-1]))
         offset = place - np.maximum.accumulate(np.where(opens, place, 0))
-        ids = np.concatenate([piece[2] for _, piece in rows])
         columns = [
             pa.array([piece[0] for _, piece in rows], pa.int64()),
             pa.array([piece[1] for _, piece in rows], pa.int64()),
             pa.array(sizes),
-            pa.ListArray.from_arrays(pa.array(np.append(place, len(ids)).astype(np.int32)), pa.array(ids.view("<i4"))),
-            pa.array([zlib.crc32(piece[2]) for _, piece in rows], pa.int64()),
+            pa.array([piece[2].tobytes() for _, piece in rows], pa.binary()),
+            pa.array([zlib.crc32(piece[2].astype("<u4")) for _, piece in rows], pa.int64()),
             pa.array([piece[3] for _, piece in rows], pa.int64()),
             pa.array(sequence),
             pa.array(offset),
@@ -169,6 +168,7 @@ def pack_online(docs: DataFrame, definition: str, length: int = 1024, end: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, windows, number = byte_encoder(definition), Windows(length), 0
+        kind = id_kind(encoder.n_vocab, end)
 
         def full() -> Iterator[list[Piece]]:
             nonlocal number
@@ -177,7 +177,7 @@ def pack_online(docs: DataFrame, definition: str, length: int = 1024, end: int =
                 for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                     ids = encoder.encode(text or "", allowed_special="all")
                     ids.append(end)
-                    yield from windows.add(doc, np.array(ids, "<u4"))
+                    yield from windows.add(doc, np.array(ids, kind))
             yield from windows.close()
 
         held, tokens = [], 0

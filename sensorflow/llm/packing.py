@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import checkpoint_root, ship_python_code
-from .text import map_arrow, sliced, texts, worker_state
+from .text import id_kind, map_arrow, sliced, texts, worker_state
 
 CACHED_WORDS = 400_000
 ALPHABET = string.ascii_lowercase
@@ -30,9 +30,9 @@ class Encoder:
     mark after it, words of that form go straight to its vocabulary.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, kind: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         self.marks = {b"": b""} if self.parts(ALPHABET) == [ALPHABET] else {}
@@ -47,10 +47,10 @@ class Encoder:
         return [part for part, _ in before.pre_tokenize_str(text)] if before else [text]
 
     def plain(self, part: str) -> bytes:
-        return np.array([token.id for token in self.model.tokenize(part)], "<u4").tobytes()
+        return np.array([token.id for token in self.model.tokenize(part)], self.kind).tobytes()
 
     def __call__(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
+        """The ids as little-endian numbers of the type ``kind``."""
         words = text.lower().split()
         fresh = set(words).difference(self.known)
         if len(self.known) + len(fresh) > CACHED_WORDS:
@@ -64,60 +64,46 @@ class Encoder:
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch([w.decode() for w in other], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 
-def encoder(tokenizer: str) -> Encoder:
+def encoder(tokenizer: str, kind: str) -> Encoder:
     """One encoder for all tasks that a Python worker runs in turn, so that they share its words."""
     kept = worker_state()
-    if kept.get("tokenizer") != tokenizer:
-        kept.update(tokenizer=tokenizer, encoder=Encoder(tokenizer))
+    if kept.get("tokenizer") != (tokenizer, kind):
+        kept.update(tokenizer=(tokenizer, kind), encoder=Encoder(tokenizer, kind))
     return kept["encoder"]
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
-    """Every whole text as token pieces: doc_id, piece (from 0), start, length, ids.
+    """Every whole text as token pieces: doc_id, piece (from 0), start, length, ids, ids_crc32.
 
     ``tokenizer`` is the JSON definition of a tokenizer that ignores white space. A text's
     ids are followed by the id ``end``; only what is longer than ``length`` is cut, and only
     its last piece may be shorter. Null and empty texts become one piece with ``end`` alone.
+
+    ``ids`` holds little-endian numbers of 16 bits, or of 32 if an id needs them. The CRC-32
+    is that of the ids as 32-bit numbers.
     """
-    finish = np.array([end], "<u4").tobytes()
+    kind = id_kind(Tokenizer.from_str(tokenizer).get_vocab_size(), end)
+    width, finish = np.dtype(kind).itemsize, np.array([end], kind).tobytes()
+    names = ["doc_id", "piece", "start", "length", "ids", "ids_crc32"]
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, kind)
         for batch in sliced(batches):
-            rows, parts = [], []
+            rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 ids = encode(text) + finish
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at : at + 4 * length]
-                    rows.append((doc, piece, at // 4, len(part) // 4))
-                    parts.append(part)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-            ends = np.cumsum([0, *(len(part) // 4 for part in parts)], dtype=np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-
-    schema = "doc_id long, piece int, start long, length long, ids array<int>"
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
-
+                for piece, at in enumerate(range(0, len(ids), width * length)):
+                    part = ids[at : at + width * length]
+                    rows.append((doc, piece, at // width, len(part) // width, part, zlib.crc32(np.frombuffer(part, kind).astype("<u4"))))
+            yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)
 
-def with_checksums(parts: DataFrame) -> DataFrame:
-    """``parts`` with ids_crc32, the CRC-32 of the ids as little-endian 32-bit numbers, in place of ids."""
-    names = [name if name != "ids" else "ids_crc32" for name in parts.columns]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            numbers, ends = ids.values.to_numpy(zero_copy_only=False).astype("<i4"), ids.offsets.to_pylist()
-            sums = pa.array([zlib.crc32(numbers[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
-            yield pa.record_batch([sums if n == "ids_crc32" else batch.column(n) for n in names], names)
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" if f.name != "ids" else "ids_crc32 long" for f in parts.schema.fields)
-    return map_arrow(parts, run, schema)
+    schema = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
+    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:

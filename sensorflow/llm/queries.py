@@ -109,12 +109,12 @@ def tokenizer(name: str) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces, packed into sequences of 2048, with checksums of their ids."""
-    return packing.with_checksums(packing.packed(table(spark, folder, "documents"), tokenizer("word_bpe_49k"), length=2048, end=0))
+    return packing.packed(table(spark, folder, "documents"), tokenizer("word_bpe_49k"), length=2048, end=0)
 
 
 def online_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces, packed as they come into sequences of 1024, with checksums of their ids."""
-    return online_packing.pack_online(table(spark, folder, "documents"), tokenizer("byte_bpe_50k"), length=1024, end=0).drop("ids")
+    return online_packing.pack_online(table(spark, folder, "documents"), tokenizer("byte_bpe_50k"), length=1024, end=0)
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,11 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def id_kind(vocabulary: int, end: int) -> str:
+    """The smallest of two NumPy types that holds every token id of a vocabulary and the id ``end``."""
+    return "<u2" if max(vocabulary, end + 1) <= 1 << 16 else "<u4"
+
+
 def words(text: bytes) -> list[bytes]:
     """Words between ASCII white space (blank, tab to carriage return), with A-Z lower-cased."""
     return text.lower().split()

@@ -42,7 +42,7 @@ def check(rows: list, ids_of: dict, length: int) -> None:
         for r in sorted(pieces[doc], key=lambda r: r.start):
             part = ids[at : at + r.length]
             assert (r.start, r.length, r.doc_tokens, r.ids_crc32) == (at, len(part), len(ids), zlib.crc32(np.array(part, "<u4").tobytes()))
-            assert "ids" not in r or r.ids == part
+                assert np.frombuffer(r.ids, "<u2").tolist() == part
             at += r.length
         assert at == len(ids)
     for inside in sequences.values():

@@ -27,7 +27,6 @@ def test_round_trip(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, piece int")
     sequences, pieces = defaultdict(list), defaultdict(list)
     packed = packing.packed(docs, tokenizer.to_str(), length=128)
-    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
     for r in packed.collect():
         sequences[r.sequence_id].append(r)
         pieces[r.doc_id].append(r)
@@ -37,7 +36,8 @@ def test_round_trip(spark, tokenizer):
         assert [(r.piece, r.start) for r in own] == [(k, k * 128) for k in range(-(-len(ids) // 128))]
         for r in own:
             part = ids[r.start : r.start + 128]
-            assert (r.length, r.ids, sums[i, r.piece]) == (len(part), part, zlib.crc32(np.array(part, "<u4").tobytes()))
+            assert (r.length, np.frombuffer(r.ids, "<u2").tolist()) == (len(part), part)
+            assert r.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes())
     for inside in sequences.values():
         end = 0
         for r in sorted(inside, key=lambda r: r.offset):
@@ -60,3 +60,8 @@ def test_every_item_is_packed_once():
         bins = packing.best_two_fit(lengths, 100)
         assert sorted(i for b in bins for i in b) == list(range(1000))
         assert all(lengths[b].sum() <= 100 for b in bins)
+
+
+def test_large_ids_take_32_bits(spark, tokenizer):
+    found = packing.pieces(spark.createDataFrame([(None, "ab"), (1, "ab"), (1, "ab")], "doc_id long, text string"), tokenizer.to_str(), end=1 << 20)
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in found.collect()] == [[1, 2, 1 << 20]] * 3
