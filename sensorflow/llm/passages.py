@@ -1,12 +1,13 @@
 """Find passages that repeat, exactly or nearly, across documents, and cut the copies.
 
-Similar passages share a run of words; the smallest hash in every such run is a signature.
-Only places whose signature several documents have are compared, by the shingles around them.
+Similar passages tend to have the same smallest shingle hash. Under each of several hash
+functions, compact windows group all passages of a text by that signature. Only windows
+whose signature several documents have are compared, shingle by shingle; what is found
+under the different hash functions is joined per pair of documents.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from .text import hashes, map_arrow, mixed, sliced, texts, words
 
 SHINGLE = 5
+HASHES = 5
+LONGER = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-PAIRS_AT_ONCE = 256
+CELLS_AT_ONCE = 1 << 20
 
 
 def minima(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
@@ -40,63 +43,75 @@ def minima(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int)
         least = np.minimum(least[: len(values) - width + 1], least[width - reach :])
     inside = size - width + 1
     ranges = np.repeat(start - (np.cumsum(inside) - inside), inside) + np.arange(inside.sum())
-    return np.unique((least[ranges] & mask).astype(np.int64))
+    least = (least[ranges] & mask).astype(np.int64)  # places never go back, so equal ones are neighbours
+    return least[np.append(True, least[1:] != least[:-1])]
 
 
-def common_run(width: int, similarity: float) -> int:
-    """Shingles in a row that two similar passages of ``width`` or more share at least.
+def compact_windows(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First, smallest and last place of every compact window.
 
-    With c shingles in common, the two have up to c (1 / similarity - 1) others. A break
-    between common runs costs four shingles or more on either side, which bounds the breaks.
+    All ranges that lie in a window and hold its smallest value have that value as their
+    minimum, and each range of ``width`` values or more belongs to one window. Windows are the
+    nodes of the Cartesian tree of a document's values that span ``width`` values or more. A
+    node's ancestors are such nodes too, so the tree is built from their smallest values alone.
     """
-    least = math.ceil(2 * similarity / (1 + similarity) * width - 1e-9)
-    runs = (math.ceil(c / (math.floor(c * (1 / similarity - 1) / (2 * SHINGLE - 2) + 1e-9) + 1)) for c in range(least, 20 * width))
-    return max(1, min(runs))
-
-
-def signatures(shingle: np.ndarray, start: np.ndarray, size: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys such that any two similar passages have one in common.
-
-    A key joins a third of the shingles of a common run, so that short phrases rarely have
-    one; each run holds the smallest key of some range inside it.
-    """
-    run = common_run(width, similarity)
-    joined = max(1, run // 3)
-    n = len(shingle) - joined + 1
-    value = np.zeros(n, np.uint64)
-    for j in range(joined):
-        value = mixed(value + shingle[j : n + j], j + 1)
-    at = minima(value, start, size - joined + 1, run - joined + 1)
-    return at, value[at]
-
-
-def overlaps(mine: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    at = minima(values, start, size, width)
+    owner = np.searchsorted(start, at, "right") - 1
+    first, last = start[owner].copy(), (start + size - 1)[owner]
+    rank = np.empty(len(at), np.int64)
+    rank[np.lexsort((at, values[at]))] = np.arange(len(at))
+    stack: list[int] = []
+    places, document = at.tolist(), owner.tolist()
+    for node, low in enumerate(rank.tolist()):
+        while stack and (document[stack[-1]] != document[node] or rank[stack[-1]] > low):
+            above = stack.pop()
+            if document[above] == document[node]:
+                last[above] = places[node] - 1
+        if stack:
+            first[node] = places[stack[-1]] + 1
+        stack.append(node)
+    return first, at, last
+
+
+def overlaps(mine: np.ndarray, theirs: np.ndarray, distinct: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Verify pairs of surroundings: which hold a common passage, and its first and last shingle in both.
 
-    All passages around the middle of ``mine`` are tried, each against the part of ``theirs``
-    that its shingles span, by the Jaccard similarity of the two; places do not matter.
+    Shingles are given as numbers below ``distinct``, or as that number where a place has none
+    that both could have. All passages around the middle of ``mine`` with up to ``LONGER``
+    shingles more than needed are tried, each against the part of ``theirs`` that its shingles
+    span, by the Jaccard similarity of the two; the order of shingles does not matter.
     """
     width = (mine.shape[1] + 1) // 2
     middle, place = width - 1, np.arange(mine.shape[1], dtype=np.int16)
-    size = place[middle:] - place[:width, None] + 1
     good, spans = np.zeros(len(mine), bool), np.zeros((len(mine), 4), np.int64)
-    for at in range(0, len(mine), PAIRS_AT_ONCE):
-        a, b = mine[at : at + PAIRS_AT_ONCE], theirs[at : at + PAIRS_AT_ONCE]
-        same = (a[:, :, None] == b[:, None, :]) & (a > 0)[:, :, None]
-        held = same.any(axis=2)
-        where = np.where(same[:, place, place], place, same.argmax(axis=2).astype(np.int16))
-        low, high = np.where(held, where, np.int16(2 * width)), np.where(held, where, np.int16(-1))
+    sizes = np.arange(width, width + LONGER + 1)[:, None] + np.maximum(np.arange(2 * width), width)
+    needed = np.ceil(similarity / (1 + similarity) * sizes - 1e-6).astype(np.int16)  # by size, then by span
+    step = max(1, min(512, CELLS_AT_ONCE // (distinct + 1)))
+    for at in range(0, len(mine), step):
+        a, b = mine[at : at + step], theirs[at : at + step]
+        each = np.arange(len(a))[:, None]
+        where = np.full((len(a), distinct + 1), -1, np.int16)
+        where[each, b] = place
+        where[:, distinct] = -1
+        high = where[each, a]
+        held = high >= 0
+        low = np.where(held, high, np.int16(2 * width))
         reach = [(f.accumulate(x[:, middle::-1], axis=1)[:, ::-1], f.accumulate(x[:, middle:], axis=1)) for f, x in ((np.minimum, low), (np.maximum, high))]
         (low_left, low_right), (high_left, high_right) = reach
-        span = np.maximum(high_left[:, :, None], high_right[:, None, :]) - np.minimum(low_left[:, :, None], low_right[:, None, :]) + 1
         total = np.cumsum(np.pad(held, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
-        common = np.minimum(total[:, None, width:] - total[:, :width, None], span)
-        enough = (1 + similarity) * common >= similarity * (size + np.maximum(span, width)) - 1e-6
-        enough &= (size >= width) & (a[:, :width, None] > 0) & (a[:, None, middle:] > 0)
-        left, right = enough.any(axis=2), enough.any(axis=1)
-        inside = held & (place >= left.argmax(axis=1)[:, None]) & (place <= 2 * middle - right[:, ::-1].argmax(axis=1)[:, None])
+        left, right = np.full(len(a), 2 * width), np.full(len(a), -1)
+        for size in range(width, width + LONGER + 1):
+            first, count = max(0, middle - size + 1), middle + 1 - max(0, middle - size + 1) - max(0, size - width)
+            starts, ends = slice(first, first + count), slice(first + size - 1 - middle, first + size - 1 - middle + count)
+            span = np.maximum(high_left[:, starts], high_right[:, ends]) - np.minimum(low_left[:, starts], low_right[:, ends]) + 1
+            common = np.minimum(total[:, first + size : first + size + count] - total[:, starts], span)
+            enough = common >= needed[size - width].take(span, mode="clip")
+            some = enough.any(axis=1)
+            left = np.where(some, np.minimum(left, first + enough.argmax(axis=1)), left)
+            right = np.where(some, np.maximum(right, first + count - 1 - enough[:, ::-1].argmax(axis=1) + size - 1), right)
+        inside = held & (place >= left[:, None]) & (place <= right[:, None])
         part = slice(at, at + len(a))
-        good[part] = left.any(axis=1)
+        good[part] = right >= 0
         spans[part, 0], spans[part, 1] = inside.argmax(axis=1), 2 * middle - inside[:, ::-1].argmax(axis=1)
         spans[part, 2], spans[part, 3] = np.where(inside, low, 2 * width).min(axis=1), np.where(inside, high, -1).max(axis=1)
     return good, spans
@@ -112,6 +127,13 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
     """
     width = (around.shape[1] + 1) // 2
     need = 2 * similarity / (1 + similarity) * width - 1e-9
+
+    def enough(waiting: np.ndarray) -> np.ndarray:
+        """Whether a passage has the shingles it needs among those that other documents may still have."""
+        total = np.cumsum(np.pad(waiting > 0, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        reach = min(width + LONGER, around.shape[1])
+        return (total[:, reach:] - total[:, :-reach]).max(axis=1) >= need
+
     new = np.concatenate(([True], key[1:] != key[:-1]))
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
     row, column = np.nonzero(around)
@@ -121,15 +143,22 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
     new = np.concatenate(([True], value[1:] != value[:-1]))
     own = new | np.concatenate(([True], doc[holder[1:]] != doc[holder[:-1]]))
     begin = np.flatnonzero(new)[np.cumsum(new) - 1]
+    several = np.add.reduceat(own, np.flatnonzero(new)) > 1  # shingles that more than one document has
+    opens = head[holder[new]]
+    number = np.cumsum(several) - several
+    number -= number[np.searchsorted(opens, opens)]
+    distinct = int(number[several].max()) + 1 if several.any() else 0
+    codes = np.full(around.shape, distinct, np.int32)
+    codes[holder, column] = np.where(several, number, distinct)[np.cumsum(new) - 1]
     upcoming, left = np.zeros((2, len(key), around.shape[1] + 2), np.int32)  # a column more on each side
     upcoming[holder, column + 1] = begin
     left[holder, column + 1] = np.flatnonzero(own)[np.cumsum(own) - 1] - begin
     first, last = np.full(len(key), width), np.full(len(key), width)
     matched = np.zeros(len(key), bool)
-    rows = np.flatnonzero((left > 0).sum(axis=1) >= need)
+    rows = np.flatnonzero(enough(left[:, 1:-1]))
     other, found = head[rows], []
     while len(rows):
-        good, spans = overlaps(around[rows], around[other], similarity)
+        good, spans = overlaps(codes[rows], codes[other], distinct, similarity)
         hit = rows[good]
         found.append((hit, other[good], spans[good]))
         first[hit], last[hit] = np.minimum(first[hit], spans[good, 0] + 1), np.maximum(last[hit], spans[good, 1] + 1)
@@ -139,7 +168,7 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
         each = np.arange(len(rows))
         beside[each, first[rows] - 1] = beside[each, last[rows] + 1] = True
         usable = (waiting > 0) & (beside | ~matched[rows, None])
-        more = usable.any(axis=1) & ((waiting > 0).sum(axis=1) >= need)
+        more = usable.any(axis=1) & enough(waiting[:, 1:-1])
         rows = rows[more]
         rarest = np.where(usable[more], waiting[more], np.iinfo(np.int32).max).argmin(axis=1)
         other = holder[upcoming[rows, rarest]]
@@ -150,49 +179,72 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def signed(docs: DataFrame, width: int, similarity: float, around: bool) -> DataFrame:
-    """Signatures of ``docs``: key and doc_id, each pair once for a slice of documents.
+def shingles(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, word places and documents of all five-word shingles of several documents.
+
+    A shingle that occurred less than fifty words before is left out, so that a phrase repeated
+    over and over is no passage, and a Jaccard similarity counts it once.
+    """
+    value, place, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for number, word in enumerate(found):
+        n = len(word) - SHINGLE + 1
+        if n > 0:
+            joint = np.zeros(n, np.uint64)
+            for j in range(SHINGLE):
+                joint = mixed(joint + word[j : n + j], j + 1)
+            value.append(joint)
+            place.append(np.arange(n))
+            owner.append(np.full(n, number))
+    value, place, owner = np.concatenate(value), np.concatenate(place), np.concatenate(owner)
+    order = np.argsort(value, kind="stable")
+    near = (np.diff(value[order]) == 0) & (np.diff(owner[order]) == 0) & (np.diff(place[order]) < 50 - SHINGLE + 1)
+    fresh = np.ones(len(value), bool)
+    fresh[order[1:][near]] = False
+    return value[fresh], place[fresh], owner[fresh]
+
+
+def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
+    """Signatures of ``docs``: key and print, each pair once for a slice of documents.
 
-    With ``around``, only those listed in the column ``keys`` are returned, each with its
-    place and the 32-bit hashes of the shingles that a passage around it can have.
+    With ``around``, only those listed in the column ``keys`` are returned, each with doc_id,
+    its place, the 32-bit hashes of the shingles that a passage around it can have, and the
+    steps between their places.
     """
-    fields = "key long, doc_id long" + (", place long, around binary" if around else "")
+    fields = "key long, print long" + (", doc_id long, place long, around binary, steps binary" if around else "")
     names = [field.split()[0] for field in fields.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            found = [hashes(words(text)) for text in texts(batch)]
-            long = [i for i, w in enumerate(found) if len(w) >= width + SHINGLE - 1]
-            if not long:
+            value, place, owner = shingles([hashes(words(text)) for text in texts(batch)])
+            size = np.bincount(owner, minlength=batch.num_rows)
+            long = size >= width
+            kept = long[owner]
+            value, place, owner = value[kept], place[kept], owner[kept]
+            if not len(value):
                 continue
-            ids = batch.column("doc_id").to_numpy()[long]
-            shingles = []
-            for i in long:
-                value, n = np.zeros(len(found[i]) - SHINGLE + 1, np.uint64), len(found[i]) - SHINGLE + 1
-                for j in range(SHINGLE):
-                    value = mixed(value + found[i][j : n + j], j + 1)
-                shingles.append(value)
-            del found
-            size = np.array([len(s) for s in shingles])
-            start, shingle = np.cumsum(size) - size, np.concatenate(shingles)
-            at, key = signatures(shingle, start, size, width, similarity)
-            doc, key = np.searchsorted(start, at, "right") - 1, key.view(np.int64)
-            if not around:
-                order = np.lexsort((ids[doc], key))
-                key, owner = key[order], ids[doc[order]]
-                new = np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))
-                yield pa.record_batch([pa.array(key[new]), pa.array(owner[new])], names)
-                continue
-            kept = np.isin(key, batch.column("keys").flatten().to_numpy())
-            at, key, doc = at[kept], key[kept], doc[kept]
-            small = (shingle >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            for part in range(0, len(at), 10_000):
-                places, owner = at[part : part + 10_000], doc[part : part + 10_000]
-                spread = places[:, None] + np.arange(1 - width, width)
-                inside = (spread >= start[owner, None]) & (spread < (start + size)[owner, None])
-                near = np.where(inside, small[np.clip(spread, 0, len(small) - 1)], np.uint32(0))
-                columns = [key[part : part + 10_000], ids[owner], places - start[owner], [r.tobytes() for r in near]]
-                yield pa.record_batch([pa.array(c, pa.binary() if n == "around" else pa.int64()) for c, n in zip(columns, names)], names)
+            size, prints = size[long], batch.column("print").to_numpy()
+            start = np.cumsum(size) - size
+            wanted = batch.column("keys").flatten().to_numpy() if around else None
+            small = (value >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+            for function in range(1, HASHES + 1):
+                ranked = mixed(value, function)
+                first, at, last = compact_windows(ranked, start, size, width)
+                key = ranked[at].view(np.int64)
+                if not around:
+                    pairs = np.unique(np.stack([key, prints[owner[at]]]), axis=1)
+                    yield pa.record_batch([pa.array(column) for column in pairs], names)
+                    continue
+                shared = np.flatnonzero(np.isin(key, wanted))
+                for part in np.array_split(shared, len(shared) // 5000 + 1):
+                    middle, spread = at[part], at[part, None] + np.arange(1 - width, width)
+                    inside = (spread >= first[part, None]) & (spread <= last[part, None])
+                    spread = np.clip(spread, 0, len(small) - 1)
+                    near = np.where(inside, small[spread], np.uint32(0))
+                    steps = np.diff(np.where(inside, place[spread], place[middle, None]), axis=1, prepend=0).astype(np.int32)
+                    ids = batch.column("doc_id").to_numpy()[owner[middle]]
+                    columns = [key[part], prints[owner[middle]], ids, place[middle], [r.tobytes() for r in near], [r.tobytes() for r in steps]]
+                    kinds = [pa.int64()] * 4 + [pa.binary()] * 2
+                    yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return map_arrow(docs, run, fields)
 
@@ -216,60 +268,80 @@ def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def printed(docs: DataFrame) -> DataFrame:
+    """doc_id and text of documents that have both, with ``print``, which stands for the text."""
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("print")).where("doc_id is not null and text is not null")
+
+
 def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that occur in several documents.
 
-    Returns doc_id, start and stop (word places, stop exclusive) and copy_of: the document
-    that holds the passage first, by doc_id, or null if this is that document. Near copies
-    count from a Jaccard ``similarity`` of their five-word shingles on. Overlapping finds are
-    merged. Words are compared with A-Z in lower case.
+    Returns doc_id, print (the XXH64 of the text, as one id may have several), start and stop
+    (word places, stop exclusive) and copy_of: an earlier document, by doc_id, that holds the
+    passage, or null if none does. Near copies count from a Jaccard ``similarity`` of their
+    five-word shingles on; with five hash functions, at most one in 3,000 such pairs goes
+    unseen. Overlapping finds are merged if they come from the same document, and left out if
+    they lie inside a longer copy. Words are compared with A-Z in lower case.
 
-    Shorter texts, null texts and rows without a doc_id have no passages; repeats within one
-    document, and repeated rows of one doc_id, do not count. An empty table gives none.
+    Equal texts are one class: its first document stands for all, and the others are copies of
+    it as a whole. Shorter texts, null texts and rows without a doc_id have no passages; repeats
+    within one document, and repeated rows of one doc_id, do not count. An empty table gives none.
 
-    The places that share one signature are compared in one task, which holds them in memory.
+    The different texts that share one signature are compared in one task, which holds about
+    750 bytes for each.
     """
     width = min_words - SHINGLE + 1
-    fields = "doc_id long, start long, stop long, other long"
+    fields = "doc_id long, print long, start long, stop long, other long"
+    names = [field.split()[0] for field in fields.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
-            key, doc, place = (table.column(c).to_numpy() for c in ("key", "doc_id", "place"))
-            around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint32).reshape(len(key), -1)
+            key, doc, text, place = (table.column(c).to_numpy() for c in ("key", "doc_id", "print", "place"))
+            around, steps = (
+                np.frombuffer(b"".join(table.column(c).to_pylist()), kind).reshape(len(key), -1) for c, kind in (("around", np.uint32), ("steps", np.int32))
+            )
             row, origin, spans = copies(key, doc, around, similarity)
             both = np.concatenate([row, origin])
-            begin, end = np.concatenate([spans[:, :2], spans[:, 2:]]).T + place[both] - (width - 1)
-            columns = [doc[both], begin, end + SHINGLE, np.tile(doc[origin], 2)]
-            names = ["doc_id", "start", "stop", "other"]
+            places = np.cumsum(steps[both], axis=1)
+            begin, end = (np.take_along_axis(places, np.concatenate([spans[:, i], spans[:, i + 2]])[:, None], 1)[:, 0] for i in (0, 1))
+            columns = [doc[both], text[both], begin, end + SHINGLE, np.tile(doc[origin], 2)]
             yield from pa.table(columns, names).group_by(names).aggregate([]).select(names).to_batches()
 
-    plain = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    plain = printed(docs)
     every = Window.partitionBy("key")
+    classes = plain.groupBy("print", F.xxhash64(F.lit(1), "text").alias("check")).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.regexp_count("text", F.lit(WORD.pattern.decode()))).alias("words")
+    )
     shared = (
-        signed(plain, width, similarity, around=False)
-        .withColumn("several", F.min("doc_id").over(every) != F.max("doc_id").over(every))
+        signed(plain, width, around=False)
+        .withColumn("several", F.min("print").over(every) != F.max("print").over(every))
         .where("several")
-        .groupBy(F.col("doc_id").alias("_doc"))
+        .groupBy("print")
         .agg(F.collect_set("key").alias("keys"))
+        .join(classes.select("print", "first"), "print")
     )
-    listed = plain.join(shared, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "keys")
-    keyed = signed(listed, width, similarity, around=True).repartition("key").sortWithinPartitions("key", "doc_id", "place")
-    found = map_arrow(keyed, run, fields).select("doc_id", "start", "stop", F.when(F.col("other") != F.col("doc_id"), F.col("other")).alias("copy_of"))
-    order = Window.partitionBy("doc_id", F.col("copy_of").isNull()).orderBy("start", "stop")
+    listed = plain.join(shared.withColumnRenamed("print", "_print"), F.expr("doc_id = first and print = _print")).select("doc_id", "text", "print", "keys")
+    keyed = signed(listed, width, around=True).repartition("key").sortWithinPartitions("key", "doc_id", "place")
+    near = map_arrow(keyed, run, fields)
+    alike = classes.where(f"first < last and words >= {min_words}").withColumnRenamed("print", "_print")
+    equal = (
+        plain.select("doc_id", "print", F.xxhash64(F.lit(1), "text").alias("_check"))
+        .join(alike, F.expr("print = _print and _check = check"))
+        .select("doc_id", "print", F.lit(0).cast("long").alias("start"), F.col("words").cast("long").alias("stop"), F.col("first").alias("other"))
+    )
+    found = near.union(equal).select("doc_id", "print", "start", "stop", F.when(F.col("other") != F.col("doc_id"), F.col("other")).alias("copy_of"))
+    order = Window.partitionBy("doc_id", "print", "copy_of").orderBy("start", "stop")
     before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         found.withColumn("opens", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
         .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", F.col("copy_of").isNull().alias("original"), "passage")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("copy_of").alias("copy_of"))
-        .select("doc_id", "start", "stop", "copy_of")
-    )
-    earlier = Window.partitionBy("doc_id").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    return (  # what is a copy as a whole is no document's first, though later ones were matched with it
-        merged.withColumn("copied", F.max(F.when(F.col("copy_of").isNotNull(), F.col("stop"))).over(earlier))
-        .where("copy_of is not null or copied is null or copied < stop")
-        .drop("copied")
+        .groupBy("doc_id", "print", "copy_of", "passage")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .select("doc_id", "print", "start", "stop", "copy_of")
     )
+    longer = Window.partitionBy("doc_id", "print").orderBy("start", F.desc("stop"), F.asc_nulls_last("copy_of"))
+    copied = F.max(F.when(F.col("copy_of").isNotNull(), F.col("stop"))).over(longer.rowsBetween(Window.unboundedPreceding, -1))
+    return merged.withColumn("copied", copied).where("copied is null or copied < stop").drop("copied")
 
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -279,7 +351,8 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     document that consists of copies alone is dropped; one that had no words stays. All
     columns of ``docs`` are kept.
     """
-    cuts = passages.where("copy_of is not null").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_cuts"))
+    spans = F.collect_set(F.struct("start", "stop")).alias("_cuts")
+    cuts = passages.where("copy_of is not null").groupBy(F.col("doc_id").alias("_doc"), F.col("print").alias("_print")).agg(spans)
     names = docs.columns
 
     def cut(text: bytes, spans: list[dict]) -> bytes | None:
@@ -302,4 +375,4 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             text = pc.coalesce(text, batch.column("text"))
             yield pa.record_batch([text if n == "text" else batch.column(n) for n in names], names).filter(kept)
 
-    return map_arrow(docs.join(cuts, F.col("doc_id") == F.col("_doc"), "left").drop("_doc"), run, docs.schema)
+    return map_arrow(docs.join(cuts, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_print")), "left").drop("_doc", "_print"), run, docs.schema)

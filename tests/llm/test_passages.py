@@ -18,9 +18,17 @@ def test_minima_equal_their_definition():
         assert passages.minima(values, start, size, width).tolist() == sorted(expected)
 
 
-def test_similar_passages_share_a_run():
-    assert passages.common_run(46, 0.8) == 21
-    assert passages.common_run(46, 1.0) == 46
+def test_every_passage_lies_in_one_window_under_its_smallest_value():
+    random = np.random.default_rng(1)
+    size, width = np.array([9, 30, 12, 70]), 9
+    start = np.cumsum(size) - size
+    values = random.integers(0, 1 << 62, size.sum()).astype(np.uint64)
+    first, at, last = passages.compact_windows(values, start, size, width)
+    for begin, n in zip(start, size):
+        for i in range(begin, begin + n):
+            for j in range(i + width - 1, begin + n):
+                held = (first <= i) & (i <= at) & (at <= j) & (j <= last)
+                assert at[held].tolist() == [i + int(values[i : j + 1].argmin())]
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +128,57 @@ def test_every_copy_with_a_changed_word_is_found(spark):
 def test_every_copy_with_two_inserted_words_is_found(spark):
     found, planted = near_copies(spark, lambda words: [*words[: len(words) // 2], "two", "more", *words[len(words) // 2 :]])
     assert found == planted
+
+
+def test_neighbouring_copies_keep_both_links(spark):
+    random = np.random.default_rng(13)
+    one, two = invented(random, 60), invented(random, 60)
+    texts = {1: [*invented(random, 30), *one], 2: [*two, *invented(random, 30)], 3: [*invented(random, 20), *one, *two]}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    found = passages.repeated(docs).collect()
+    assert {r.copy_of for r in found if r.doc_id == 3} == {1, 2} and covered(found, 3) == set(range(20, 140))
+
+
+def test_equal_texts_and_two_texts_of_one_id(spark):
+    random = np.random.default_rng(14)
+    one, two, alone = (" ".join(invented(random, 80)) for _ in range(3))
+    rows = [(1, one), (2, one), (2, two), (3, two.upper()), (4, one), (4, one), (5, alone), (5, alone), (6, "a b"), (7, "a b")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, start int")
+    found = passages.repeated(docs)
+    assert {(r.doc_id, r.start, r.stop, r.copy_of) for r in found.collect()} == {
+        (1, 0, 80, None), (2, 0, 80, 1), (2, 0, 80, None), (3, 0, 80, 2), (4, 0, 80, 1)
+    }
+    left = passages.without_copies(docs, found).select("doc_id", "text").collect()
+    assert sorted(map(tuple, left)) == sorted([(1, one), (2, two), (5, alone), (5, alone), (6, "a b"), (7, "a b")])
+
+
+def test_phrases_repeated_over_and_over_are_no_passages(spark):
+    random = np.random.default_rng(15)
+    rows = [(i, " ".join([*invented(random, 30), *["buy"] * 90, *["it", "now"] * 50, *invented(random, 30)])) for i in range(50)]
+    assert passages.repeated(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def similar(a: list[str], b: list[str]) -> bool:
+    """Whether two runs of words have a Jaccard similarity of 0.8 or more by their five-word shingles."""
+    a, b = ({tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in (a, b))
+    return len(a & b) >= 0.8 * len(a | b)
+
+
+def test_links_equal_those_of_all_pairs_of_passages(spark):
+    random = np.random.default_rng(16)
+    stock = [invented(random, 70) for _ in range(4)]
+    texts = {}
+    for doc in range(40):
+        words = list(stock[doc % 4][int(random.integers(0, 15)) : int(random.integers(45, 71))])
+        for _ in range(int(random.integers(0, 3))):
+            words[int(random.integers(len(words)))] = "changed"
+        texts[doc] = [*invented(random, 10), *words, *invented(random, 10)]
+    expected = set()
+    for doc, mine in texts.items():
+        runs = [mine[i : i + 50] for i in range(len(mine) - 49)]
+        if any(similar(run, theirs[j : j + n]) for other, theirs in texts.items() if other < doc and other % 4 == doc % 4 for run in runs for n in (50, 54) for j in range(len(theirs) - n + 1)):
+            expected.add(doc)
+    found = passages.repeated(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string"))
+    rows = found.where("copy_of is not null").collect()
+    assert {r.doc_id for r in rows} == expected and 5 < len(expected) < 38
+    assert all(r.copy_of % 4 == r.doc_id % 4 and r.copy_of < r.doc_id for r in rows)
