@@ -114,7 +114,7 @@ def alert_records(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.when(lv == F.lit(CRITICAL), F.lit(rules.alert_threshold_critical))
         .otherwise(F.lit(rules.alert_threshold_warning)).alias("threshold"),
         "anomaly_score",
-        *[c for c in ("seq",) if c in valid.columns],
+        *[c for c in ("seq", "store_batch") if c in valid.columns],
     )
 
 

@@ -41,6 +41,19 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     return best.select(*[sel[c].alias(c) for c in columns])
 
 
+def in_batches(rows: DataFrame, batches: DataFrame, name: str = "batch_id", stride: int = 1024) -> DataFrame:
+    """``rows`` with the number of the batch whose range of ``seq`` takes them in; others are dropped.
+
+    Ranges are cut into strides of ``seq``, so that rows and batches meet in an ordinary join.
+    """
+    ranges = batches.select(
+        F.col("batch_id").alias(name), "first_seq", "last_seq",
+        F.explode(F.sequence(F.floor(F.col("first_seq") / stride), F.floor(F.col("last_seq") / stride))).alias("_stride"),
+    )
+    inside = F.col("seq").between(F.col("first_seq"), F.col("last_seq"))
+    return rows.withColumn("_stride", F.floor(F.col("seq") / stride)).join(ranges, "_stride").filter(inside).select(*rows.columns, name)
+
+
 def readings_by_device_day(enriched: DataFrame) -> DataFrame:
     """Valid readings, one per (device_id, day, ts); the highest ``seq`` wins."""
     return keep_last(valid_readings(enriched), ["device_id", "day", "ts"], ["seq"], READING_COLUMNS_SEQ)

@@ -110,6 +110,8 @@ REGISTRY_FEED_SCHEMA = struct(
     ("longitude", D), ("description", S), ("address", S), ("city", S), ("country", S),
 )
 
+MESSAGE_BATCH_SCHEMA = struct(("batch_id", L), ("first_seq", L), ("last_seq", L))
+
 # Declared schemas of the input tables, by table name.
 INPUT_SCHEMAS = {
     "sensor_messages": MESSAGE_SCHEMA,
@@ -121,4 +123,5 @@ INPUT_SCHEMAS = {
     "stored_readings": STORED_READING_SCHEMA,
     "subscriptions": SUBSCRIPTION_SCHEMA,
     "registry_feed": REGISTRY_FEED_SCHEMA,
+    "message_batches": MESSAGE_BATCH_SCHEMA,
 }

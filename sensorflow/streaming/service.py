@@ -12,7 +12,7 @@ import math
 import os
 import time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_RULES, Rules
@@ -23,14 +23,17 @@ from .windows import start_rolling_stats
 
 def run_pipeline(spark: SparkSession, source: str, dest: str, checkpoint_root: str, run_once: bool = False,
                  source_options: dict | None = None, fmt: str = "parquet", rules: Rules = DEFAULT_RULES,
-                 timeout_s: float | None = None) -> None:
-    """Run ingest and windows until either fails (or, with ``run_once``, until both drain)."""
+                 timeout_s: float | None = None, registry: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Run ingest and windows until either fails (or, with ``run_once``, until both drain).
+
+    ``registry`` holds the device and station tables that the metadata table starts from.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     trigger = {"availableNow": True} if run_once else None
     ingest_src = read_messages(spark, source, source_options, stream=True, fmt=fmt)
     window_src = read_messages(spark, source, source_options, stream=True, fmt=fmt)
     ingest = start_ingest(ingest_src, os.path.join(dest, "ingest"), os.path.join(checkpoint_root, "ingest"),
-                          trigger, rules)
+                          trigger, rules, registry=registry)
     windows = start_rolling_stats(window_src, os.path.join(dest, "windows"),
                                   os.path.join(checkpoint_root, "windows"), trigger, rules)
     queries = [ingest, windows]

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import enrich as en
 from sensorflow.operators import readings as rd
+from sensorflow.operators.fleet import sensor_metadata, station_health, with_last_seen
 from sensorflow.operators.windows import rolling_stats_with_watermark
 from sensorflow.schemas import MESSAGE_SCHEMA
+from sensorflow.sources import store
+from sensorflow.sources.inputs import read_input
 from sensorflow.sources.messages import decode_readings, read_messages
 from sensorflow.sources.store import read_table
 from sensorflow.streaming import changes as ch
 from sensorflow.streaming import ingest as ig
+from sensorflow.streaming import levels as lv
 from sensorflow.streaming.windows import start_rolling_stats, stored_windows
 
 UTC = dt.timezone.utc
@@ -198,3 +202,150 @@ def test_service_ends_promptly_when_one_query_fails(spark, scratch_dir, monkeypa
         service.run_pipeline(spark, src, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"), run_once=run_once,
                              source_options={"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}, timeout_s=120)
     assert time.monotonic() - began < 60 and not spark.streams.active
+
+
+# ---- folding, metadata and station levels ------------------------------------------------------
+
+def _messages(spark, data_dir, scale="sf0.001"):
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(data_dir, scale, "sensor_messages.parquet"))
+
+
+def _registry(spark, data_dir, scale="sf0.001"):
+    folder = os.path.join(data_dir, scale)
+    return read_input(spark, folder, "sensors"), read_input(spark, folder, "stations")
+
+
+def _equal(a, b):
+    a = a.select(*b.columns)
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _slices(enriched, n):
+    """The log in ``n`` parts by seq, as a stream would take it in."""
+    rows = enriched.checkpoint()
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    part = F.floor((F.col("seq") - low) * n / (high - low + 1))
+    return [rows.filter(part == i) for i in range(n)]
+
+
+def test_metadata_table_follows_the_readings(spark, data_dir, scratch_dir):
+    devices, stations = _registry(spark, data_dir)
+    enriched = en.enrich_readings(decode_readings(_messages(spark, data_dir)))
+    dest = os.path.join(scratch_dir, "tables")
+    ig.load_metadata(devices, stations, dest)
+    parts = _slices(enriched, 3)
+    for epoch, part in enumerate(parts):
+        ig.write_ingest_batch(part, epoch, dest)
+    expected = with_last_seen(sensor_metadata(devices, stations)[0], rd.latest_per_device(enriched))
+    assert _equal(ig.stored_metadata(spark, dest), expected)
+    ig.load_metadata(devices, stations, dest)  # a restart loads the registry again
+    ig.write_ingest_batch(parts[1], 1, dest)  # and may replay a batch
+    assert _equal(ig.stored_metadata(spark, dest), expected)
+
+
+def test_tables_do_not_grow_with_batches(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ig, "FOLD_EVERY", 2)
+    devices, stations = _registry(spark, data_dir)
+    enriched = en.enrich_readings(decode_readings(_messages(spark, data_dir)))
+    dest = os.path.join(scratch_dir, "tables")
+    ig.load_metadata(devices, stations, dest)
+    for epoch, part in enumerate(_slices(enriched, 5)):
+        ig.write_ingest_batch(part, epoch, dest)
+    assert _equal(read_table(spark, dest, ig.BY_DEVICE), rd.readings_by_device_day(enriched))
+    assert _equal(ig.stored_metadata(spark, dest), with_last_seen(sensor_metadata(devices, stations)[0], rd.latest_per_device(enriched)))
+    assert _equal(ig.stored_batch_metrics(spark, dest), rd.batch_metrics(enriched))
+    kept = {name for name in os.listdir(ig.LATEST.path(dest)) if name.startswith("store_batch=")}
+    assert kept == {"store_batch=-2", "store_batch=-3", "store_batch=2", "store_batch=3", "store_batch=4"}
+
+
+def test_a_fold_that_stops_midway_changes_nothing(spark, data_dir, scratch_dir, monkeypatch):
+    enriched = en.enrich_readings(decode_readings(_messages(spark, data_dir)))
+    dest = os.path.join(scratch_dir, "tables")
+    parts = _slices(enriched, 4)
+    for epoch, part in enumerate(parts[:3]):
+        store.write_batch(ig.reading_rows(part, ig.BY_DEVICE), dest, ig.BY_DEVICE, epoch)
+    before = read_table(spark, dest, ig.BY_DEVICE).checkpoint()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_publish_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.fold_batches(spark, dest, ig.BY_DEVICE)
+    assert _equal(read_table(spark, dest, ig.BY_DEVICE), before)
+    version = store.fold_batches(spark, dest, ig.BY_DEVICE)
+    assert _equal(read_table(spark, dest, ig.BY_DEVICE), before)
+    assert store.read_raw(spark, dest, ig.BY_DEVICE).select("store_batch").distinct().count() == 1
+    assert store.fold_batches(spark, dest, ig.BY_DEVICE) == version
+    store.write_batch(ig.reading_rows(parts[3], ig.BY_DEVICE), dest, ig.BY_DEVICE, 3)
+    store.fold_batches(spark, dest, ig.BY_DEVICE)
+    assert _equal(read_table(spark, dest, ig.BY_DEVICE), rd.readings_by_device_day(enriched))
+
+
+def test_a_fold_leaves_files_of_other_processes(spark, data_dir, scratch_dir, monkeypatch):
+    enriched = en.enrich_readings(decode_readings(_messages(spark, data_dir)))
+    dest = os.path.join(scratch_dir, "tables")
+    for epoch, part in enumerate(_slices(enriched, 3)):
+        store.write_batch(ig.reading_rows(part, ig.LATEST), dest, ig.LATEST, epoch)
+        monkeypatch.setattr(store, "_own_batches", {})
+        store.fold_batches(spark, dest, ig.LATEST)
+    assert {"store_batch=0", "store_batch=1", "store_batch=2"} <= set(os.listdir(ig.LATEST.path(dest)))
+    assert _equal(read_table(spark, dest, ig.LATEST), rd.latest_per_device(enriched))
+
+
+def _plain_levels(enriched, batches, devices, stations):
+    """Replay batch by batch in plain Python and list every change of a station's worst level."""
+    severity = {"WARNING": 1, "CRITICAL": 2}
+    names = ["NORMAL", "WARNING", "CRITICAL"]
+    home = {r.device_id: r.location_id for r in devices.collect()}
+    newest, level = {}, {r.location_id: 0 for r in stations.collect()}
+    rows = sorted((r for r in enriched.collect() if r.quality_status == "VALID"), key=lambda r: r.seq)
+    for b in sorted(batches.collect(), key=lambda r: r.batch_id):
+        for r in rows:
+            if b.first_seq <= r.seq <= b.last_seq:
+                newest[r.device_id] = max(newest.get(r.device_id, (r.ts, -1, 0)), (r.ts, r.seq, severity.get(r.alert_level, 0)))
+        now = dict.fromkeys(level, 0)
+        for device, (_, _, rank) in newest.items():
+            if home.get(device) in now:
+                now[home[device]] = max(now[home[device]], rank)
+        yield from ((b.batch_id, s, names[level[s]], names[now[s]]) for s in level if now[s] != level[s])
+        level = now
+
+
+def test_station_levels_equal_a_plain_replay(spark, data_dir, scratch_dir):
+    devices, stations = _registry(spark, data_dir)
+    messages = _messages(spark, data_dir)
+    batches = read_input(spark, os.path.join(data_dir, "sf0.001"), "message_batches")
+    enriched = en.enrich_readings(decode_readings(messages))
+    expected = sorted(_plain_levels(enriched, batches, devices, stations))
+    named = rd.in_batches(enriched, batches).checkpoint()
+    numbers = sorted(r.batch_id for r in batches.collect())
+    middle = numbers[len(numbers) // 2]
+    dest = os.path.join(scratch_dir, "tables")
+    first, second = named.filter(F.col("batch_id") < middle), named.filter(F.col("batch_id") >= middle)
+    lv.write_level_batch(first, 0, dest, devices, stations)
+    lv.write_level_batch(second, 1, dest, devices, stations)
+    lv.write_level_batch(first, 0, dest, devices, stations)  # replays emit nothing twice
+    lv.write_level_batch(second, 1, dest, devices, stations)
+    assert sorted(map(tuple, lv.stored_level_feed(spark, dest).collect())) == expected and expected
+    last = {s: level for _, s, _, level in expected}
+    health = station_health(stations, devices, rd.latest_per_device(named)).collect()
+    assert {r.location_id: r.worst_level for r in health} == {r.location_id: last.get(r.location_id, "NORMAL") for r in health}
+
+
+def test_station_level_stream_resumes(spark, data_dir, scratch_dir):
+    devices, stations = _registry(spark, data_dir)
+    source, dest, checkpoint = (os.path.join(scratch_dir, name) for name in ("source", "tables", "checkpoint"))
+    messages = _messages(spark, data_dir)
+    low, high = messages.agg(F.min("seq"), F.max("seq")).first()
+    late = F.col("seq") > (low + high) // 2
+    for part in (messages.filter(~late), messages.filter(late)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        stream = read_messages(spark, source, stream=True)
+        lv.start_station_levels(stream, devices, stations, dest, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    found = lv.stored_level_feed(spark, dest).collect()
+    last = {r.location_id: r.alert_level for r in sorted(found, key=lambda r: r.batch_id)}
+    assert len({(r.batch_id, r.location_id) for r in found}) == len(found)
+    health = station_health(stations, devices, rd.latest_per_device(en.enrich_readings(decode_readings(messages)))).collect()
+    assert {r.location_id: r.worst_level for r in health} == {r.location_id: last.get(r.location_id, "NORMAL") for r in health}
