@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from .text import hashes, map_arrow, mixed, sliced, texts, words
 
 SHINGLE = 5
-HASHES = 5
+HASHES = 4
 LONGER = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CELLS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 256
 
 
 def minima(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
@@ -73,6 +74,13 @@ def compact_windows(values: np.ndarray, start: np.ndarray, size: np.ndarray, wid
     return first, at, last
 
 
+def running(flags: np.ndarray) -> np.ndarray:
+    """How many flags of each row are set before each place, with a last column for all."""
+    total = np.zeros((len(flags), flags.shape[1] + 1), np.int16)
+    np.cumsum(flags, axis=1, out=total[:, 1:])
+    return total
+
+
 def overlaps(mine: np.ndarray, theirs: np.ndarray, distinct: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Verify pairs of surroundings: which hold a common passage, and its first and last shingle in both.
 
@@ -98,7 +106,7 @@ def overlaps(mine: np.ndarray, theirs: np.ndarray, distinct: int, similarity: fl
         low = np.where(held, high, np.int16(2 * width))
         reach = [(f.accumulate(x[:, middle::-1], axis=1)[:, ::-1], f.accumulate(x[:, middle:], axis=1)) for f, x in ((np.minimum, low), (np.maximum, high))]
         (low_left, low_right), (high_left, high_right) = reach
-        total = np.cumsum(np.pad(held, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        total = running(held)
         left, right = np.full(len(a), 2 * width), np.full(len(a), -1)
         for size in range(width, width + LONGER + 1):
             first, count = max(0, middle - size + 1), middle + 1 - max(0, middle - size + 1) - max(0, size - width)
@@ -130,7 +138,7 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
 
     def enough(waiting: np.ndarray) -> np.ndarray:
         """Whether a passage has the shingles it needs among those that other documents may still have."""
-        total = np.cumsum(np.pad(waiting > 0, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        total = running(waiting > 0)
         reach = min(width + LONGER, around.shape[1])
         return (total[:, reach:] - total[:, :-reach]).max(axis=1) >= need
 
@@ -156,12 +164,13 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
     first, last = np.full(len(key), width), np.full(len(key), width)
     matched = np.zeros(len(key), bool)
     rows = np.flatnonzero(enough(left[:, 1:-1]))
-    other, found = head[rows], []
+    pair, other, found = rows, head[rows], []
     while len(rows):
-        good, spans = overlaps(codes[rows], codes[other], distinct, similarity)
-        hit = rows[good]
-        found.append((hit, other[good], spans[good]))
-        first[hit], last[hit] = np.minimum(first[hit], spans[good, 0] + 1), np.maximum(last[hit], spans[good, 1] + 1)
+        good, spans = overlaps(codes[pair], codes[other], distinct, similarity)
+        hit, at = np.unique(pair[good], return_index=True)
+        spans, origin = spans[good][at], other[good][at]
+        found.append((hit, origin, spans))
+        first[hit], last[hit] = np.minimum(first[hit], spans[:, 0] + 1), np.maximum(last[hit], spans[:, 1] + 1)
         matched[hit] = True
         waiting = left[rows]
         beside = np.zeros(waiting.shape, bool)
@@ -171,9 +180,11 @@ def copies(key: np.ndarray, doc: np.ndarray, around: np.ndarray, similarity: flo
         more = usable.any(axis=1) & enough(waiting[:, 1:-1])
         rows = rows[more]
         rarest = np.where(usable[more], waiting[more], np.iinfo(np.int32).max).argmin(axis=1)
-        other = holder[upcoming[rows, rarest]]
-        upcoming[rows, rarest] += 1
-        left[rows, rarest] -= 1
+        taken = np.minimum(left[rows, rarest], PAIRS_AT_ONCE // max(1, len(rows)) + 1)
+        pair = np.repeat(rows, taken)
+        other = holder[np.repeat(upcoming[rows, rarest] - np.cumsum(taken) + taken, taken) + np.arange(len(pair))]
+        upcoming[rows, rarest] += taken
+        left[rows, rarest] -= taken
     if not found:
         return rows, rows, np.zeros((0, 4), np.int64)
     return tuple(np.concatenate(part) for part in zip(*found))
@@ -207,7 +218,7 @@ def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
     """Signatures of ``docs``: key and print, each pair once for a slice of documents.
 
     With ``around``, only those listed in the column ``keys`` are returned, each with doc_id,
-    its place, the 32-bit hashes of the shingles that a passage around it can have, and the
+    its place, the 24-bit hashes of the shingles that a passage around it can have, and the
     steps between their places.
     """
     fields = "key long, print long" + (", doc_id long, place long, around binary, steps binary" if around else "")
@@ -225,7 +236,7 @@ def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
             size, prints = size[long], batch.column("print").to_numpy()
             start = np.cumsum(size) - size
             wanted = batch.column("keys").flatten().to_numpy() if around else None
-            small = (value >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+            small = (value >> np.uint64(40)).astype("<u4") | np.uint32(1)
             for function in range(1, HASHES + 1):
                 ranked = mixed(value, function)
                 first, at, last = compact_windows(ranked, start, size, width)
@@ -239,7 +250,7 @@ def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
                     middle, spread = at[part], at[part, None] + np.arange(1 - width, width)
                     inside = (spread >= first[part, None]) & (spread <= last[part, None])
                     spread = np.clip(spread, 0, len(small) - 1)
-                    near = np.where(inside, small[spread], np.uint32(0))
+                    near = np.where(inside, small[spread], np.uint32(0)).view(np.uint8).reshape(len(part), -1, 4)[:, :, :3]
                     steps = np.diff(np.where(inside, place[spread], place[middle, None]), axis=1, prepend=0).astype(np.int32)
                     ids = batch.column("doc_id").to_numpy()[owner[middle]]
                     columns = [key[part], prints[owner[middle]], ids, place[middle], [r.tobytes() for r in near], [r.tobytes() for r in steps]]
@@ -279,7 +290,7 @@ def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> D
     Returns doc_id, print (the XXH64 of the text, as one id may have several), start and stop
     (word places, stop exclusive) and copy_of: an earlier document, by doc_id, that holds the
     passage, or null if none does. Near copies count from a Jaccard ``similarity`` of their
-    five-word shingles on; with five hash functions, at most one in 3,000 such pairs goes
+    five-word shingles on; with four hash functions, at most one in 600 such pairs goes
     unseen. Overlapping finds are merged if they come from the same document, and left out if
     they lie inside a longer copy. Words are compared with A-Z in lower case.
 
@@ -297,10 +308,11 @@ def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
             key, doc, text, place = (table.column(c).to_numpy() for c in ("key", "doc_id", "print", "place"))
-            around, steps = (
-                np.frombuffer(b"".join(table.column(c).to_pylist()), kind).reshape(len(key), -1) for c, kind in (("around", np.uint32), ("steps", np.int32))
-            )
-            row, origin, spans = copies(key, doc, around, similarity)
+            around, steps = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8) for c in ("around", "steps"))
+            steps = steps.view("<i4").reshape(len(key), -1)
+            hashed = np.zeros((*steps.shape, 4), np.uint8)
+            hashed[:, :, :3] = around.reshape(*steps.shape, 3)
+            row, origin, spans = copies(key, doc, hashed.view("<u4")[:, :, 0], similarity)
             both = np.concatenate([row, origin])
             places = np.cumsum(steps[both], axis=1)
             begin, end = (np.take_along_axis(places, np.concatenate([spans[:, i], spans[:, i + 2]])[:, None], 1)[:, 0] for i in (0, 1))
