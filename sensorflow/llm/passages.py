@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .text import hashes, map_arrow, mixed, sliced, texts, words
 
 SHINGLE = 5
-HASHES = 4
+HASHES = 5
 LONGER = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CELLS_AT_ONCE = 1 << 20
@@ -250,7 +250,7 @@ def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
                     middle, spread = at[part], at[part, None] + np.arange(1 - width, width)
                     inside = (spread >= first[part, None]) & (spread <= last[part, None])
                     spread = np.clip(spread, 0, len(small) - 1)
-                    near = np.where(inside, small[spread], np.uint32(0)).view(np.uint8).reshape(len(part), -1, 4)[:, :, :3]
+                    near = np.where(inside, small[spread], np.uint32(0)).view(np.uint8).reshape(len(part), 2 * width - 1, 4)[:, :, :3]
                     steps = np.diff(np.where(inside, place[spread], place[middle, None]), axis=1, prepend=0).astype(np.int32)
                     ids = batch.column("doc_id").to_numpy()[owner[middle]]
                     columns = [key[part], prints[owner[middle]], ids, place[middle], [r.tobytes() for r in near], [r.tobytes() for r in steps]]
@@ -290,7 +290,7 @@ def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> D
     Returns doc_id, print (the XXH64 of the text, as one id may have several), start and stop
     (word places, stop exclusive) and copy_of: an earlier document, by doc_id, that holds the
     passage, or null if none does. Near copies count from a Jaccard ``similarity`` of their
-    five-word shingles on; with four hash functions, at most one in 600 such pairs goes
+    five-word shingles on; with five hash functions, at most one in 3,000 such pairs goes
     unseen. Overlapping finds are merged if they come from the same document, and left out if
     they lie inside a longer copy. Words are compared with A-Z in lower case.
 
