@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,10 +207,15 @@ def prepare_device_changes(changes: DataFrame, stations: DataFrame) -> DataFrame
     """Request-local checks and normalised values of device change requests.
 
     Adds ``_external_id``, ``_name``, ``_status``, ``_metrics`` (the values a request would
-    store) and ``_reason``, the first request-local reason to reject it (NULL if none).
+    store) and ``_reason``, the first request-local reason to reject it (NULL if none). A
+    request's station must be among ``stations`` or, if the requests carry a column
+    ``station_exists`` (see :func:`with_station_at_request`), that column says whether it is known.
     """
-    known = stations.select(F.col("location_id").alias("_loc")).distinct().withColumn("_loc_ok", F.lit(True))
-    c = changes.join(known, changes["location_id"] == F.col("_loc"), "left").drop("_loc")
+    if "station_exists" in changes.columns:
+        c = changes.withColumn("_loc_ok", F.when(F.col("station_exists"), True))
+    else:
+        known = stations.select(F.col("location_id").alias("_loc")).distinct().withColumn("_loc_ok", F.lit(True))
+        c = changes.join(known, changes["location_id"] == F.col("_loc"), "left").drop("_loc")
     create = F.col("op") == "create"
     status = F.when(create, F.coalesce("status", F.lit("ACTIVE"))).otherwise(F.col("status"))
     metrics = F.when(create & F.col("metrics").isNull(), F.array(*[F.lit(m) for m in DEVICE_METRICS])).otherwise(
@@ -345,6 +350,46 @@ def apply_station_changes(stations: DataFrame, changes: DataFrame) -> tuple[Data
     return outcomes, registry
 
 
+def with_station_at_request(changes: DataFrame, stations: DataFrame, station_changes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Device requests with ``station_exists``: whether their station was registered when they were made.
+
+    ``stations`` is the registry before any request, and ``outcomes`` says which of
+    ``station_changes`` were accepted. Of requests made at the same time, those for stations
+    come first. An as-of join: each request takes the last accepted change of its station.
+    """
+    done = outcomes.filter(F.col("accepted") & F.col("op").isin("create", "remove")).select("change_id")
+    moves = station_changes.join(done, "change_id", "left_semi").select(
+        "location_id", "requested_at", "change_id", (F.col("op") == "create").alias("exists"))
+    start = stations.select("location_id", F.lit(None).cast("timestamp").alias("requested_at"),
+                            F.lit(None).cast("bigint").alias("change_id"), F.lit(True).alias("exists"))
+    events = start.unionByName(moves).select("*", F.lit(0).alias("_asks"))
+    asked = changes.select("location_id", "requested_at", "change_id", F.lit(None).cast("boolean").alias("exists"), F.lit(1).alias("_asks"))
+    order = Window.partitionBy("location_id").orderBy(F.asc_nulls_first("requested_at"), "_asks", "change_id")
+    known = events.unionByName(asked.filter("location_id is not null")).withColumn(
+        "station_exists", F.coalesce(F.last("exists", ignorenulls=True).over(order), F.lit(False)))
+    return changes.join(known.filter("_asks = 1").select("change_id", "station_exists"), "change_id", "left")
+
+
+def refresh_registry(stations: DataFrame, devices: DataFrame, station_changes: DataFrame, device_changes: DataFrame,
+                     feed: DataFrame, now="2026-03-05T00:00:00Z") -> dict[str, DataFrame]:
+    """Replay all change requests in the order they were made, then load an external listing.
+
+    Returns the new ``stations`` and ``sensors``, the ``rejects`` of both kinds of requests, and
+    ``sensor_metadata`` with its ``orphans``, devices whose station is not registered.
+    """
+    station_outcomes, new_stations = apply_station_changes(stations, station_changes)
+    asked = with_station_at_request(device_changes, stations, station_changes, station_outcomes)
+    device_outcomes, new_devices = apply_device_changes(devices, asked, stations)
+    _, all_stations, all_devices = sync_registry(feed, new_stations, new_devices, now)
+    metadata, orphans = sensor_metadata(all_devices, all_stations)
+    rejects = [
+        outcomes.filter(~F.col("accepted")).select(F.lit(kind).alias("request"), "change_id", F.col(key).alias("id"), "reason")
+        for kind, key, outcomes in (("station", "location_id", station_outcomes), ("device", "device_id", device_outcomes))
+    ]
+    return {"stations": all_stations, "sensors": all_devices, "sensor_metadata": metadata, "orphans": orphans,
+            "rejects": rejects[0].unionByName(rejects[1])}
+
+
 def add_locations_report(stations: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per create request with its outcome and trimmed values."""
     outcomes, _ = apply_station_changes(stations, changes.filter(F.col("op") == "create"))

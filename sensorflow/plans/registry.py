@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import fleet as fl
 from ..operators import registry as rg
-from ..session import prepare
+from ..session import job_folder, prepare
 from ..sources.inputs import read_input, table_path
 
 
@@ -76,6 +76,14 @@ def sync_registry(spark: SparkSession, folder: str) -> DataFrame:
     return rg.sync_registry(feed, stations, devices, "2026-03-05T00:00:00Z")[0]
 
 
+def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole registry job: publish stations, devices, metadata and rejects; return the metadata."""
+    root = job_folder(spark, "refresh_registry")
+    publish_refreshed_registry(spark, folder, root)
+    return spark.read.parquet(table_path(root, "sensor_metadata")).select("external_id", "device_id", "name", "location_id",
+                                                                           "location_name", "status", "metrics", "installed_at", "last_seen_at", "updated_at")
+
+
 def registry_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Registry defects: orphans, out-of-enum values, untrimmed text, duplicate station names."""
     devices, stations = _inputs(spark, folder, "sensors", "stations")
@@ -117,3 +125,20 @@ def publish_station_changes(spark: SparkSession, folder: str, dest: str) -> None
         os.path.join(dest, "station_change_rejects"))
     meta, _ = fl.sensor_metadata(devices, spark.read.parquet(os.path.join(dest, "stations")))
     meta.write.mode("overwrite").parquet(os.path.join(dest, "sensor_metadata"))
+
+
+def publish_refreshed_registry(spark: SparkSession, folder: str, dest: str) -> None:
+    """Replay the change requests, load the external listing, and write the result to ``dest``.
+
+    Tables: stations, sensors, sensor_metadata, orphans (devices without a registered station)
+    and rejects (requests turned down, with reasons). The metadata is made from the registries
+    as written, so that the three agree; it is written last.
+    """
+    stations, devices, station_changes, device_changes, feed = _inputs(
+        spark, folder, "stations", "sensors", "station_changes", "sensor_changes", "registry_feed")
+    tables = rg.refresh_registry(stations, devices, station_changes, device_changes, feed)
+    for name in ("stations", "sensors", "rejects"):
+        tables[name].write.mode("overwrite").parquet(table_path(dest, name))
+    written = (spark.read.parquet(table_path(dest, name)) for name in ("sensors", "stations"))
+    for name, rows in zip(("sensor_metadata", "orphans"), fl.sensor_metadata(*written)):
+        rows.write.mode("overwrite").parquet(table_path(dest, name))

@@ -66,9 +66,14 @@ def read_messages(spark: SparkSession, source: str, options: dict | None = None,
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(path)
 
 
+# An id written as a JSON number. The JSON reader would turn 12.50 into 12.5, so such an id is
+# put in quotes first and keeps its digits.
+_NUMERIC_ID = r'"(deviceId|locationId)"(\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+
+
 def _parsed(messages: DataFrame, keep: tuple = ()) -> DataFrame:
     """Parse each payload once: ``_j`` holds the wire fields (and a corrupt-record marker)."""
-    text = F.when(F.expr("is_valid_utf8(msg_value)"), F.col("msg_value").cast("string"))
+    text = F.when(F.expr("is_valid_utf8(msg_value)"), F.regexp_replace(F.col("msg_value").cast("string"), _NUMERIC_ID, '"$1"$2"$3"'))
     cols = ["seq", "arrived_at", *[c for c in keep if c not in ("seq", "arrived_at")]]
     return messages.select(*cols, text.alias("_txt")).select(
         *cols, "_txt", F.from_json("_txt", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from sensorflow.config import DEVICE_METRICS, DEVICE_STATUSES
+from sensorflow.operators.fleet import sensor_metadata
+from sensorflow.operators.registry import sync_registry, with_station_at_request
 from sensorflow.plans import registry as jobs
 
 from .rows import _canon, spark_rows
@@ -301,3 +304,47 @@ def test_published_sync_changes_nothing_when_repeated(spark, data_dir, scratch_d
     for name in ("sensors", "stations", "sensor_metadata"):
         a, b = (spark.read.parquet(f"{root}/{name}.parquet") for root in (first, second))
         assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
+def _rows(spark, path, name):
+    return [r.asDict() for r in spark.read.parquet(f"{path}/{name}.parquet").collect()]
+
+
+@pytest.mark.parametrize("folder", ("sf0.001", "sf0.01", "odd"))
+def test_refresh_replays_both_kinds_of_requests_together(spark, data_dir, scratch_dir, folder):
+    path = os.path.join(data_dir, folder)
+    stations, devices, station_changes, changes = (
+        _rows(spark, path, name) for name in ("stations", "sensors", "station_changes", "sensor_changes"))
+    reg, reasons = {d["device_id"]: d for d in devices}, {}
+    for c in sorted(changes, key=lambda r: (r["requested_at"], r["change_id"])):
+        before = [s for s in station_changes if s["requested_at"] <= c["requested_at"]]
+        known, _ = replay_stations(stations, before)
+        reg, outcome = replay_devices(reg.values(), [c], set(known))
+        reasons |= {("device", k): reason for k, reason in outcome.items() if reason}
+    final, outcome = replay_stations(stations, station_changes)
+    reasons |= {("station", k): reason for k, reason in outcome.items() if reason}
+    as_table = lambda rows, name: spark.createDataFrame(list(rows), spark.read.parquet(f"{path}/{name}.parquet").schema)
+    feed = spark.read.parquet(f"{path}/registry_feed.parquet")
+    _, new_stations, new_devices = sync_registry(feed, as_table(final.values(), "stations"), as_table(reg.values(), "sensors"))
+    jobs.publish_refreshed_registry(spark, path, scratch_dir)
+    for name, rows in (("stations", new_stations), ("sensors", new_devices), ("sensor_metadata", sensor_metadata(new_devices, new_stations)[0])):
+        written = spark.read.parquet(f"{scratch_dir}/{name}.parquet")
+        assert spark_rows(written) == spark_rows(rows.select(*written.columns)), name
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects.parquet").collect()
+    assert {(r.request, r.change_id): r.reason for r in rejects} == reasons
+    feed.write.parquet(f"{scratch_dir}/registry_feed.parquet")
+    _, again_stations, again_devices = sync_registry(feed, *(spark.read.parquet(f"{scratch_dir}/{n}.parquet") for n in ("stations", "sensors")))
+    assert spark_rows(again_devices) == spark_rows(new_devices) and spark_rows(again_stations) == spark_rows(new_stations)
+
+
+def test_stations_count_from_their_creation_until_their_removal(spark):
+    at = lambda minute: dt.datetime(2026, 3, 1, 12, minute)
+    stations = spark.createDataFrame([("old",)], "location_id string")
+    moves = spark.createDataFrame([(1, "create", "new", at(1)), (2, "remove", "old", at(2)), (3, "create", "bad", at(0))],
+                                  "change_id long, op string, location_id string, requested_at timestamp")
+    outcomes = moves.selectExpr("change_id", "op", "change_id < 3 as accepted")
+    asked = spark.createDataFrame(
+        [(0, "new", at(0)), (1, "new", at(1)), (2, "old", at(1)), (3, "old", at(2)), (4, "bad", at(5)), (5, None, at(5)), (6, "none", at(5))],
+        "change_id long, location_id string, requested_at timestamp")
+    found = with_station_at_request(asked, stations, moves, outcomes).collect()
+    assert {r.change_id: r.station_exists for r in found} == {0: False, 1: True, 2: True, 3: False, 4: False, 5: None, 6: False}

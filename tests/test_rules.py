@@ -170,3 +170,12 @@ def test_only_one_strict_json_object_decodes(spark):
     messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     assert {r.seq: str(r.pm25) for r in decode_readings(messages).collect()} == dict(enumerate(kept.values()))
     assert {r.seq for r in quarantine_messages(messages).collect()} == set(range(len(kept), len(rows)))
+
+
+def test_numeric_ids_keep_their_digits(spark):
+    """Payloads are made up for the test."""
+    text = '{"deviceId": %s, "locationId" :%s,"timestamp":"2026-03-02T12:00:00Z","extra":{"deviceId":1.50}}'
+    ids = ["12.50", "1e3", "-0", "7", "1.0E+2", '"12.50"', "012", "1.", "+1", "true"]
+    rows = [(i, None, (text % (value, value)).encode(), "t", 0, None) for i, value in enumerate(ids)]
+    found = {r.seq: (r.device_id, r.location_id) for r in decode_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert found == {i: (v, v) for i, v in enumerate(["12.50", "1e3", "-0", "7", "1.0E+2", "12.50"])} | {9: ("true", "true")}
