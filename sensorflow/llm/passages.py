@@ -23,6 +23,7 @@ SHINGLE = 5
 HASHES = 5
 LONGER = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+SHORT_PRINT = (1 << 40) - 1  # equal short prints of different texts cost a little time and change no result
 CELLS_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 256
 
@@ -215,13 +216,13 @@ def shingles(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
-    """Signatures of ``docs``: key and print, each pair once for a slice of documents.
+    """Signatures of ``docs``: key and short print, each pair once for a slice of documents.
 
-    With ``around``, only those listed in the column ``keys`` are returned, each with doc_id,
-    its place, the 24-bit hashes of the shingles that a passage around it can have, and the
-    steps between their places.
+    With ``around``, only those listed in the column ``keys`` are returned, each with the whole
+    print, doc_id, its word place, the 24-bit hashes of the shingles that a passage around it
+    can have, and their places unless these follow each other without gaps.
     """
-    fields = "key long, print long" + (", doc_id long, place long, around binary, steps binary" if around else "")
+    fields = "key long, print long" + (", doc_id long, place long, around binary, places binary" if around else "")
     names = [field.split()[0] for field in fields.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +243,7 @@ def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
                 first, at, last = compact_windows(ranked, start, size, width)
                 key = ranked[at].view(np.int64)
                 if not around:
-                    pairs = np.unique(np.stack([key, prints[owner[at]]]), axis=1)
+                    pairs = np.unique(np.stack([key, prints[owner[at]] & SHORT_PRINT]), axis=1)
                     yield pa.record_batch([pa.array(column) for column in pairs], names)
                     continue
                 shared = np.flatnonzero(np.isin(key, wanted))
@@ -251,9 +252,11 @@ def signed(docs: DataFrame, width: int, around: bool) -> DataFrame:
                     inside = (spread >= first[part, None]) & (spread <= last[part, None])
                     spread = np.clip(spread, 0, len(small) - 1)
                     near = np.where(inside, small[spread], np.uint32(0)).view(np.uint8).reshape(len(part), 2 * width - 1, 4)[:, :, :3]
-                    steps = np.diff(np.where(inside, place[spread], place[middle, None]), axis=1, prepend=0).astype(np.int32)
+                    usual = place[middle, None] + np.arange(1 - width, width)
+                    places = np.where(inside, place[spread], usual).astype("<i4")
+                    gaps = (places != usual).any(axis=1)
                     ids = batch.column("doc_id").to_numpy()[owner[middle]]
-                    columns = [key[part], prints[owner[middle]], ids, place[middle], [r.tobytes() for r in near], [r.tobytes() for r in steps]]
+                    columns = [key[part], prints[owner[middle]], ids, place[middle], [r.tobytes() for r in near], [r.tobytes() if g else b"" for r, g in zip(places, gaps)]]
                     kinds = [pa.int64()] * 4 + [pa.binary()] * 2
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -308,14 +311,16 @@ def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
             key, doc, text, place = (table.column(c).to_numpy() for c in ("key", "doc_id", "print", "place"))
-            around, steps = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8) for c in ("around", "steps"))
-            steps = steps.view("<i4").reshape(len(key), -1)
-            hashed = np.zeros((*steps.shape, 4), np.uint8)
-            hashed[:, :, :3] = around.reshape(*steps.shape, 3)
-            row, origin, spans = copies(key, doc, hashed.view("<u4")[:, :, 0], similarity)
+            near = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(len(key), -1, 3)
+            around = np.zeros((*near.shape[:2], 4), np.uint8)
+            around[:, :, :3] = near
+            places = (place[:, None] + np.arange(1 - width, width)).astype("<i4")
+            listed = table.column("places").to_pylist()
+            gaps = [i for i, data in enumerate(listed) if data]
+            places[gaps] = np.frombuffer(b"".join(listed), "<i4").reshape(len(gaps), -1) if gaps else 0
+            row, origin, spans = copies(key, doc, around.view("<u4")[:, :, 0], similarity)
             both = np.concatenate([row, origin])
-            places = np.cumsum(steps[both], axis=1)
-            begin, end = (np.take_along_axis(places, np.concatenate([spans[:, i], spans[:, i + 2]])[:, None], 1)[:, 0] for i in (0, 1))
+            begin, end = (np.take_along_axis(places[both].astype(np.int64), np.concatenate([spans[:, i], spans[:, i + 2]])[:, None], 1)[:, 0] for i in (0, 1))
             columns = [doc[both], text[both], begin, end + SHINGLE, np.tile(doc[origin], 2)]
             yield from pa.table(columns, names).group_by(names).aggregate([]).select(names).to_batches()
 
@@ -330,9 +335,10 @@ def repeated(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> D
         .where("several")
         .groupBy("print")
         .agg(F.collect_set("key").alias("keys"))
-        .join(classes.select("print", "first"), "print")
+        .withColumnRenamed("print", "_short")
+        .join(classes.select(F.col("print").alias("_print"), "first"), F.expr(f"_short = _print & {SHORT_PRINT}"))
     )
-    listed = plain.join(shared.withColumnRenamed("print", "_print"), F.expr("doc_id = first and print = _print")).select("doc_id", "text", "print", "keys")
+    listed = plain.join(shared, F.expr("doc_id = first and print = _print")).select("doc_id", "text", "print", "keys")
     keyed = signed(listed, width, around=True).repartition("key").sortWithinPartitions("key", "doc_id", "place")
     near = map_arrow(keyed, run, fields)
     alike = classes.where(f"first < last and words >= {min_words}").withColumnRenamed("print", "_print")
