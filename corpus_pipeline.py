@@ -28,10 +28,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document, by doc_id, of each group of SimHash near-duplicates.
 
-    A repeated row stays once; rows without a doc_id are dropped.
+    A repeated row stays once, and of different texts with one doc_id the one whose hash is the
+    smallest; rows without a doc_id are dropped.
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    one = docs.groupBy("doc_id").agg(F.min(text).alias("_text")).join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    one = one.withColumnRenamed("doc_id", "_doc")
+    return docs.join(one, (F.col("doc_id") == F.col("_doc")) & (text == F.col("_text")), "left_semi").dropDuplicates(["doc_id"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     A document that the mix uses up to once appears once, and one used beyond that, twice.
     """
-    taken = mixing.mix(docs).select("doc_id", "taken", "size").groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("_copies"))
+    taken = mixing.mix(docs).select("doc_id", "taken", "size").groupBy("doc_id").agg(F.max(F.ceil(F.try_divide("taken", "size"))).alias("_copies"))
     used = docs.join(taken, "doc_id").where("_copies > 0")
     return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
