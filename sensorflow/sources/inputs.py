@@ -33,3 +33,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     schema = INPUT_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(folder, name))
+
+
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as a stream of its files; it may be one file or a folder of them."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    path = table_path(folder, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+    return reader.parquet(path)
