@@ -4,7 +4,7 @@ Requests apply in (requested_at, change_id) order, each against the registry as
 after the earlier ones. Everything that depends only on the request itself (trimming,
 enum and station checks, metric normalisation) is computed as Spark columns. The order-
 dependent part — does the key exist, is the request accepted, what is the row now — is
-replayed in tasks with ``cogroup(...).applyInPandas``.
+replayed in tasks that stream the requests in order.
 
 Devices add one rule across keys: an external id may be held by one device at a time.
 Devices that are linked by the external ids they hold or claim are therefore replayed
@@ -14,7 +14,9 @@ each group settles all its claims, however long a chain of them is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -38,7 +40,7 @@ DEVICE_CLEARABLE = ("installed_at", "last_seen_at")
 STATION_FIELDS = ("name", "description", "latitude", "longitude", "address", "city", "country")
 STATION_CLEARABLE = ("description", "address", "city", "country")
 
-REQUESTS_PER_TASK = 20_000
+ROWS_AT_ONCE = 10_000
 
 
 def _all_in(arr, allowed: Sequence[str]):
@@ -61,14 +63,21 @@ def _none(v):
     return v
 
 
-def _replay(rows: dict, changes: list[dict], spec: dict) -> list[dict]:
-    """Apply requests in order to ``rows`` (by key); return an outcome per request, then the rows."""
+def _replay(entries: Iterator[dict], spec: dict) -> Iterator[dict]:
+    """Yield an outcome per request, then the registry rows as they are after all requests.
+
+    ``entries`` holds the rows of one linked group and then its requests in order. Only the
+    rows are kept; requests come and go one at a time.
+    """
     key, cols, unique = spec["key"], spec["columns"], spec.get("unique")
-    rows = {k: {c: _none(row.get(c)) for c in cols} for k, row in rows.items()}
-    holder = {row[unique]: k for k, row in rows.items()} if unique else {}
-    out: list[dict] = []
-    for ch in sorted(changes, key=lambda r: (r["requested_at"], r["change_id"])):
+    rows: dict[str, dict] = {}
+    holder: dict[str, str] = {}
+    for ch in entries:
         ch = {k: _none(v) for k, v in ch.items()}
+        if ch["_side"] == 0:
+            rows[ch[key]] = {c: ch[c] for c in cols}
+            holder |= {ch[unique]: ch[key]} if unique else {}
+            continue
         op, k, shown = ch["op"], ch[key], None
         row = rows.get(k)
         claimed = ch.get(f"_{unique}") if unique else None
@@ -97,8 +106,8 @@ def _replay(rows: dict, changes: list[dict], spec: dict) -> list[dict]:
                 rows[k] = new
                 holder |= {new[unique]: k} if unique else {}
         record = {"_kind": "change", key: k, "change_id": ch["change_id"], "op": op, "accepted": reason is None, "reason": reason}
-        out.append(record | {c: shown.get(c) for c in cols if shown is not None and c != key})
-    return out + [{"_kind": "state", **row} for row in rows.values()]
+        yield record | {c: shown.get(c) for c in cols if shown is not None and c != key}
+    yield from ({"_kind": "state", **row} for row in rows.values())
 
 
 def _result_schema(spec: dict) -> T.StructType:
@@ -154,34 +163,35 @@ def _node(key: str):
 def _run(state: DataFrame, changes: DataFrame, spec: dict) -> DataFrame:
     """Replay the requests of every key, together with the keys it is linked to.
 
-    Registry rows that no request can touch pass through. The others are hashed, group by
-    group, into buckets of about ``REQUESTS_PER_TASK`` requests; each bucket is one pandas
-    call.
+    Registry rows that no request can touch pass through. The others are dealt out by linked
+    group and sorted by request order; a task streams them, and holds no more than the registry
+    rows of one group and ``ROWS_AT_ONCE`` results.
     """
     ship_python_code()
     schema = _result_schema(spec)
     names_out = [f.name for f in schema.fields]
     kinds = {f.name: f.dataType for f in schema.fields}
     key = spec["key"]
-    buckets = changes.count() // REQUESTS_PER_TASK + int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if spec.get("unique"):
         involved, groups = _linked_keys(state, changes, key, spec["unique"])
         touched = involved.select(key).distinct()
     else:
         touched, groups = changes.select(key).distinct(), None
 
-    def fn(s: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        return _typed(_replay({r[key]: r for r in s.to_dict("records")}, c.to_dict("records"), spec), names_out, kinds)
-
-    def dealt(rows: DataFrame):
-        rows = rows.withColumn("_node", _node(key))
-        if groups is not None:
-            rows = rows.join(groups, "_node", "left").withColumn("_node", F.coalesce("_group", "_node")).drop("_group")
-        return rows.withColumn("_bucket", F.pmod(F.xxhash64("_node"), F.lit(buckets))).drop("_node").groupBy("_bucket")
-
-    replayed = dealt(state.join(touched, key, "left_semi")).cogroup(dealt(changes)).applyInPandas(fn, schema)
+    def fn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        entries = (row for frame in frames for row in frame.to_dict("records"))
+        results = (result for _, group in groupby(entries, itemgetter("_node")) for result in _replay(group, spec))
+        while held := list(islice(results, ROWS_AT_ONCE)):
+            yield _typed(held, names_out, kinds)
+
+    rows = state.join(touched, key, "left_semi").withColumn("_side", F.lit(0)).unionByName(
+        changes.withColumn("_side", F.lit(1)), allowMissingColumns=True).withColumn("_node", _node(key))
+    if groups is not None:
+        rows = rows.join(groups.withColumnRenamed("_node", "_key"), F.col("_node") == F.col("_key"), "left").withColumn(
+            "_node", F.coalesce("_group", "_node")).drop("_group", "_key")
+    ordered = rows.repartition("_node").sortWithinPartitions("_node", "_side", "requested_at", "change_id")
     passed = state.join(touched, key, "left_anti").select(*spec["columns"], F.lit("state").alias("_kind"))
-    return replayed.unionByName(passed, allowMissingColumns=True).select(*names_out)
+    return ordered.mapInPandas(fn, schema).unionByName(passed, allowMissingColumns=True).select(*names_out)
 
 
 # --------------------------------------------------------------------------------------

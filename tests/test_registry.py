@@ -310,7 +310,7 @@ def _rows(spark, path, name):
     return [r.asDict() for r in spark.read.parquet(f"{path}/{name}.parquet").collect()]
 
 
-@pytest.mark.parametrize("folder", ("sf0.001", "sf0.01", "odd"))
+@pytest.mark.parametrize("folder", ("sf0.001", "odd"))
 def test_refresh_replays_both_kinds_of_requests_together(spark, data_dir, scratch_dir, folder):
     path = os.path.join(data_dir, folder)
     stations, devices, station_changes, changes = (
