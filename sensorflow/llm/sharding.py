@@ -13,25 +13,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUNDS = 4
+GROUP_ROWS = 20_000
+LEAST_GROUPS = 4096
 
 
-def numbered(rows: DataFrame, order: list[str], groups: int = 4096, ties: list[str] | None = None) -> tuple[DataFrame, int]:
+def numbered(rows: DataFrame, order: list[str], ties: list[str] | None = None) -> tuple[DataFrame, int]:
     """Add ``_row``: global numbers 0 .. n-1 without gaps; also return n.
 
-    Rows are numbered inside hash groups of ``order`` and shifted by the sizes of the groups
-    before. The numbers depend on the rows only, not on files or partitions. Rows that are
-    equal in ``order`` follow ``ties``, and are interchangeable if equal there too. Only one
-    row per group is ranked globally.
+    Rows are numbered inside hash groups of ``order``, which hold ``GROUP_ROWS`` or so at most,
+    and shifted by the sizes of the groups before. The numbers depend on the rows only, not on
+    files or partitions. Rows that are equal in ``order`` follow ``ties``, and are
+    interchangeable if equal there too. Only one row per group is ranked globally.
     """
-    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
+    total = rows.count()
+    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(max(LEAST_GROUPS, total // GROUP_ROWS))))
     sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col("_group").alias("_g"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy("_group").orderBy(*order, *(ties or []))
-    total = sizes.agg(F.sum("_n")).first()[0] or 0
-    # At most `groups` rows are broadcast.
     return (
-        grouped.join(F.broadcast(offsets), F.col("_group") == F.col("_g"))
+        grouped.join(offsets, F.col("_group") == F.col("_g"))
         .withColumn("_row", F.row_number().over(inside) - 1 + F.col("_offset"))
         .drop("_group", "_g", "_offset"),
         total,
