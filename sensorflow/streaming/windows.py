@@ -61,9 +61,11 @@ def start_rolling_stats(messages: DataFrame, dest: str, checkpoint: str, trigger
 
     Late rows are judged by the watermark in force for their own batch. Spark's support for
     several stateful operators in one query judges them by the batch before; this query has
-    one such operator and turns that support off.
+    one such operator and starts with that support turned off. A query keeps the settings it
+    started with, so the session gets its own back.
     """
-    messages.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    conf, several = messages.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(several)
     updates = windowed_updates(valid_readings(enriched_stream(messages, rules=rules)), rules)
     writer = (
         updates.writeStream.outputMode("update")
@@ -74,7 +76,11 @@ def start_rolling_stats(messages: DataFrame, dest: str, checkpoint: str, trigger
         writer = writer.queryName(query_name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    conf.set(several, "false")
+    try:
+        return writer.start()
+    finally:
+        conf.set(several, before)
 
 
 def stored_windows(spark: SparkSession, dest: str) -> DataFrame:
