@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from .text import hashes, map_arrow, mixed, sliced, texts, words
+from .text import SLICE_BYTES, hashes, map_arrow, mixed, sliced, texts, words
 
 SHINGLE = 5
 HASHES = 5
@@ -384,13 +385,25 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
         left = b"".join(kept)
         return left if left.strip() else None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor()
         for batch in sliced(batches):
+            text = [None if t is None else press.compress(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            columns = [pa.array(text, pa.binary()) if n == "text" else batch.column(n) for n in batch.schema.names]
+            yield pa.record_batch(columns, batch.schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpress = zstandard.ZstdDecompressor()
+        for batch in sliced(batches, most=SLICE_BYTES // 4):
             spans = batch.column("_cuts").to_pylist()
-            new = [cut(text, s) if s else text for text, s in zip(texts(batch), spans)]
+            whole = [None if t is None else unpress.decompress(t) for t in batch.column("text").to_pylist()]
+            new = [cut(text, s) if s else text for text, s in zip(whole, spans)]
             kept = pa.array([not s or text is not None for text, s in zip(new, spans)])
-            text = pa.array([t if s else None for t, s in zip(new, spans)], pa.binary()).cast(pa.string())
-            text = pc.coalesce(text, batch.column("text"))
+            text = pa.array(new, pa.binary()).cast(pa.string())
             yield pa.record_batch([text if n == "text" else batch.column(n) for n in names], names).filter(kept)
 
-    return map_arrow(docs.join(cuts, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_print")), "left").drop("_doc", "_print"), run, docs.schema)
+    # All texts move to meet their cuts, so they are compressed on the way.
+    marked = docs.withColumn("_mine", F.xxhash64("text"))
+    schema = StructType([StructField(f.name, BinaryType() if f.name == "text" else f.dataType) for f in marked.schema.fields])
+    met = map_arrow(marked, pack, schema).join(cuts, (F.col("doc_id") == F.col("_doc")) & (F.col("_mine") == F.col("_print")), "left")
+    return map_arrow(met.select(*(F.col(f"`{name}`") for name in names), "_cuts"), run, docs.schema)
