@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.operators import serving
-from sensorflow.plans import pipeline, views
-from sensorflow.schemas import STORED_READING_SCHEMA
+from sensorflow.plans import pipeline, streams, views
+from sensorflow.schemas import ENRICHED_SCHEMA, STORED_READING_SCHEMA
 from sensorflow.sources.store import read_declared, write_partitioned
+from sensorflow.streaming import ingest
 from sensorflow.streaming.changes import subscribed_readings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas",

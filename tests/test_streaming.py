@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import time
@@ -14,7 +15,9 @@ from sensorflow.operators import enrich as en
 from sensorflow.operators import readings as rd
 from sensorflow.operators.fleet import sensor_metadata, station_health, with_last_seen
 from sensorflow.operators.windows import rolling_stats_with_watermark
+from sensorflow.plans import streams
 from sensorflow.schemas import MESSAGE_SCHEMA
+from sensorflow.session import checkpoint_root
 from sensorflow.sources import store
 from sensorflow.sources.inputs import read_input
 from sensorflow.sources.messages import decode_readings, read_messages
@@ -349,3 +352,14 @@ def test_station_level_stream_resumes(spark, data_dir, scratch_dir):
     assert len({(r.batch_id, r.location_id) for r in found}) == len(found)
     health = station_health(stations, devices, rd.latest_per_device(en.enrich_readings(decode_readings(messages)))).collect()
     assert {r.location_id: r.worst_level for r in health} == {r.location_id: last.get(r.location_id, "NORMAL") for r in health}
+
+
+def test_each_batch_of_a_day_is_one_file(spark, scratch_dir):
+    rows = spark.range(4000).selectExpr(  # made up: 40 batches in which every device reports
+        "id seq", "id % 40 store_batch", "concat('d', id % 50) device_id", "'s' location_id", "timestamp_seconds(id) ts",
+        "date'1970-01-01' day", "1D pm25", "1D pm10", "400D co2", "20D temperature", "50D humidity", "200 aqi", "0D anomaly_score",
+        "'CRITICAL' alert_level", "'VALID' quality_status", "timestamp_seconds(id) processed_at", "0L processing_latency_ms")
+    ig.write_many_batches(rows.repartition(4), scratch_dir)
+    for table in ig.READING_TABLES:
+        files = [name for _, _, names in os.walk(table.path(scratch_dir)) for name in names if name.endswith(".parquet")]
+        assert 40 <= len(files) <= 44, (table.name, len(files))  # a border between two tasks may split a batch
