@@ -58,14 +58,15 @@ def subscribed_readings(changes: DataFrame, subscriptions: DataFrame, parts: int
     """Route the feed to every client with an open subscription to the device at arrival.
 
     A subscription is open from subscribed_at (inclusive) to unsubscribed_at (exclusive,
-    or forever). Repeated subscriptions of a client to a device give one delivery.
+    or forever). Repeated subscriptions of a client to a device give one delivery: they are
+    merged into spans of time first, and a reading falls into one span at most. The feed has
+    one row per device and event time.
 
     Every device's feed is dealt into ``parts`` by event time, and its subscriptions are
-    repeated in each, so a busy device that many clients follow is shared by many tasks.
+    repeated in each, so a busy device that many clients follow is shared by many tasks. The
+    repeated rows are too many for one process, so the join must not collect them.
     """
-    subs = subscriptions.select("client_id", "device_id", "subscribed_at", "unsubscribed_at").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    )
+    subs = followed_spans(subscriptions).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     j = changes.select(
         "device_id", "ts", "emitted_batch", "alert_level", "aqi", "arrived_at",
         F.pmod(F.xxhash64("ts"), F.lit(parts)).cast("int").alias("_part"),
@@ -73,14 +74,22 @@ def subscribed_readings(changes: DataFrame, subscriptions: DataFrame, parts: int
     open_now = (F.col("subscribed_at") <= F.col("arrived_at")) & (
         F.col("unsubscribed_at").isNull() | (F.col("arrived_at") < F.col("unsubscribed_at"))
     )
-    return (
-        j.filter(open_now)
-        .groupBy("client_id", "device_id", "_part", "ts")
-        .agg(F.first("emitted_batch").alias("emitted_batch"), F.first("alert_level").alias("alert_level"),
-             F.first("aqi").alias("aqi"))
-        .select("client_id", F.concat(F.lit("device:"), F.col("device_id")).alias("channel"), "device_id", "ts",
-                "emitted_batch", "alert_level", "aqi")
-    )
+    return j.filter(open_now).select(
+        "client_id", F.concat(F.lit("device:"), F.col("device_id")).alias("channel"), "device_id", "ts",
+        "emitted_batch", "alert_level", "aqi")
+
+
+def followed_spans(subscriptions: DataFrame) -> DataFrame:
+    """The spans of time in which a client follows a device, without overlaps; an open end is NULL."""
+    forever = F.lit("9999-12-31 23:59:59.999999").cast("timestamp")
+    until = F.coalesce("unsubscribed_at", forever)
+    rows = subscriptions.select("client_id", "device_id", "subscribed_at", until.alias("_until")).filter("subscribed_at < _until")
+    own = Window.partitionBy("client_id", "device_id").orderBy("subscribed_at")
+    reached = F.max("_until").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached >= F.col("subscribed_at"), 0).otherwise(1)
+    spans = rows.withColumn("_begins", begins).withColumn("_span", F.sum("_begins").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    return spans.groupBy("client_id", "device_id", "_span").agg(
+        F.min("subscribed_at").alias("subscribed_at"), F.nullif(F.max("_until"), forever).alias("unsubscribed_at")).drop("_span")
 
 
 # ---- stream form ------------------------------------------------------------------------------

@@ -91,5 +91,7 @@ def start_delivery(messages: DataFrame, subscriptions: DataFrame, batches: DataF
 def stored_deliveries(spark: SparkSession, dest: str) -> DataFrame:
     """Every reading delivered to a client, once."""
     sent = read_raw(spark, dest, FEED).select(*names(FEED.schema)).dropDuplicates(["device_id", "ts"])
-    return read_table(spark, dest, DELIVERIES).join(sent, ["device_id", "ts"]).select(
+    # A reading's deliveries meet in one task, where both sides' finds become one and get its values.
+    found = read_raw(spark, dest, DELIVERIES).select(*names(DELIVERIES.schema)).repartition("device_id", "ts").distinct()
+    return found.join(sent, ["device_id", "ts"]).select(
         "client_id", "device_id", "ts", "channel", "batch_id", "sent_at", *[name for name, _ in _READING])

@@ -65,6 +65,14 @@ def test_busy_device_is_split_between_tasks(spark):
     assert sum(per_task) == 2000 and max(per_task) < 1200, per_task
 
 
+def test_repeated_subscriptions_are_not_collected_for_the_join(spark):
+    changes = spark.range(5).selectExpr("'d' device_id", "timestamp_seconds(id) ts", "id emitted_batch", "'NORMAL' alert_level", "1 aqi",
+                                        "timestamp_seconds(id) arrived_at")
+    follows = spark.range(5).selectExpr("'c' client_id", "'d' device_id", "timestamp_seconds(id) subscribed_at",
+                                        "timestamp_seconds(id + 1) unsubscribed_at")
+    assert "Broadcast" not in _plan(subscribed_readings(changes, follows))
+
+
 @pytest.mark.parametrize("job", [pipeline.rolling_window_stats, pipeline.latest_reading_by_device,
                                  views.reading_series, views.late_arrival_report, views.alert_episodes,
                                  views.station_map, views.subscription_fanout])
