@@ -9,7 +9,7 @@ device's per-batch maxima (one row per device and batch, whatever the volume).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -29,20 +29,20 @@ _CARRIED = ["location_id", "pm25", "pm10", "co2", "temperature", "humidity", "aq
             "arrived_at"]
 
 
-def reading_changes_batch(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reading_changes_batch(enriched: DataFrame, rules: Rules = DEFAULT_RULES, carried: Sequence[str] = _CARRIED) -> DataFrame:
     """The change feed of a whole log consumed in arrival batches, in order.
 
     Per batch and device the newest valid reading (greatest ts, then seq) is emitted
     when its ts is strictly greater than every ts emitted before for that device.
-    Carries ``arrived_at`` of the emitted reading for routing.
+    Carries ``arrived_at`` of the emitted reading for routing. ``carried`` names the columns
+    to keep of each reading, besides its keys.
     """
-    v = valid_readings(enriched).withColumn("emitted_batch", arrival_batch("arrived_at", rules))
-    per_batch = keep_last(v, ["device_id", "emitted_batch"], ["ts", "seq"], ["device_id", "emitted_batch", "ts", "seq",
-                                                                             *_CARRIED])
+    v = valid_readings(enriched).select("device_id", "ts", "seq", *carried, arrival_batch("arrived_at", rules).alias("emitted_batch"))
+    per_batch = keep_last(v, ["device_id", "emitted_batch"], ["ts", "seq"], ["device_id", "emitted_batch", "ts", "seq", *carried])
     earlier = Window.partitionBy("device_id").orderBy("emitted_batch").rowsBetween(Window.unboundedPreceding, -1)
     flagged = per_batch.withColumn("_before", F.max("ts").over(earlier))
     return flagged.filter(F.col("_before").isNull() | (F.col("ts") > F.col("_before"))).select(
-        *CHANGE_COLUMNS, "arrived_at"
+        *[c for c in CHANGE_COLUMNS if c in per_batch.columns], "arrived_at"
     )
 
 

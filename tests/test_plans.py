@@ -73,6 +73,11 @@ def test_repeated_subscriptions_are_not_collected_for_the_join(spark):
     assert "Broadcast" not in _plan(subscribed_readings(changes, follows))
 
 
+def test_routing_shuffles_only_the_columns_it_needs(spark, data_dir):
+    plan = _plan(streams.subscribed_readings(spark, os.path.join(data_dir, "sf0.001")))
+    assert not re.search(r"max\(struct\([^)]*humidity", plan), plan
+
+
 @pytest.mark.parametrize("job", [pipeline.rolling_window_stats, pipeline.latest_reading_by_device,
                                  views.reading_series, views.late_arrival_report, views.alert_episodes,
                                  views.station_map, views.subscription_fanout])
