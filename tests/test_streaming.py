@@ -363,3 +363,13 @@ def test_each_batch_of_a_day_is_one_file(spark, scratch_dir):
     for table in ig.READING_TABLES:
         files = [name for _, _, names in os.walk(table.path(scratch_dir)) for name in names if name.endswith(".parquet")]
         assert 40 <= len(files) <= 44, (table.name, len(files))  # a border between two tasks may split a batch
+
+
+def test_replay_check_copies_no_rows_to_checkpoints(spark, data_dir):
+    def copies():
+        return set(glob.glob(os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "rdd-*")))
+
+    checkpoint_root(spark)
+    before = copies()
+    assert streams.message_replay_check(spark, os.path.join(data_dir, "sf0.001")).count() == 4
+    assert copies() <= before
