@@ -354,6 +354,15 @@ def test_station_level_stream_resumes(spark, data_dir, scratch_dir):
     assert {r.location_id: r.worst_level for r in health} == {r.location_id: last.get(r.location_id, "NORMAL") for r in health}
 
 
+def test_window_state_is_kept_on_disk(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    write_batches(spark, src, [[600]])
+    start_rolling_stats(stream_of(spark, src), os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp"),
+                                {"availableNow": True}).awaitTermination()
+    with open(os.path.join(scratch_dir, "cp", "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+
+
 def test_each_batch_of_a_day_is_one_file(spark, scratch_dir):
     rows = spark.range(4000).selectExpr(  # made up: 40 batches in which every device reports
         "id seq", "id % 40 store_batch", "concat('d', id % 50) device_id", "'s' location_id", "timestamp_seconds(id) ts",
