@@ -78,6 +78,13 @@ def test_routing_shuffles_only_the_columns_it_needs(spark, data_dir):
     assert not re.search(r"max\(struct\([^)]*humidity", plan), plan
 
 
+def test_stored_readings_are_shuffled_once(spark):
+    batch = spark.createDataFrame([], ENRICHED_SCHEMA)
+    for table in (ingest.BY_DEVICE, ingest.BY_LOCATION, ingest.ALERTS):
+        plan = _plan(ingest.reading_rows(spark.createDataFrame(batch.rdd, ENRICHED_SCHEMA), table))
+        assert plan.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in plan, plan
+
+
 @pytest.mark.parametrize("job", [pipeline.rolling_window_stats, pipeline.latest_reading_by_device,
                                  views.reading_series, views.late_arrival_report, views.alert_episodes,
                                  views.station_map, views.subscription_fanout])
